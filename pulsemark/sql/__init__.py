@@ -1,0 +1,16 @@
+"""Reference SQL (DuckDB dialect) stating what queries return, over views
+named after the tables.  Each file is named for the query it restates;
+tests compare the Spark results with it."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """{query name: SQL text} for every .sql file in this package."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))

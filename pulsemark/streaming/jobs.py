@@ -1,0 +1,7 @@
+"""Placeholder until the streaming jobs land."""
+def ingest_event_stream(spark, folder):
+    raise NotImplementedError
+def stream_detect(spark, folder):
+    raise NotImplementedError
+def stream_narrate(spark, folder):
+    raise NotImplementedError

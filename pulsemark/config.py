@@ -59,8 +59,8 @@ class StreamSettings:
     """Ingest stream settings."""
 
     topic: str = "raw_events"
-    window: str = "1 minute"
-    watermark: str = "2 minutes"
+    window: timedelta = timedelta(minutes=1)
+    watermark: timedelta = timedelta(minutes=2)
     trigger_interval: str = "30 seconds"
 
 

@@ -58,6 +58,20 @@ def window_metrics(events: DataFrame, window: str = "1 minute") -> DataFrame:
     return _shape(grouped, "window_start", "window_end")
 
 
+def window_metrics_keyed(events: DataFrame) -> DataFrame:
+    """Window metrics of events that already carry window_start and window_end.
+
+    Used by the ingest stream, whose watermark sits on window_end; grouping by
+    the watermarked column lets the state store evict finished windows."""
+    grouped = events.groupBy("window_end", "window_start", "service").agg(*_measures())
+    pct = F.col("_pct")
+    return grouped.select(
+        "window_start", "window_end", "service", "request_count", "error_count",
+        (F.col("error_count") / F.col("request_count")).alias("error_rate"), "avg_latency_ms",
+        pct[0].cast("double").alias("p50_latency_ms"), pct[1].cast("double").alias("p95_latency_ms"),
+        pct[2].cast("double").alias("p99_latency_ms"))
+
+
 def hourly_rollup(events: DataFrame) -> DataFrame:
     """Hourly traffic, errors and latency per service, computed from events.
 

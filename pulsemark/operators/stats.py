@@ -1,10 +1,9 @@
 """Column statistics of the stored tables.
 
-One aggregate pass per table gives row and NULL counts and an approximate
-distinct count (HyperLogLog++, 1% relative error).  Columns whose estimate
-is small are recounted exactly in a second pass over just those columns, so
-small cardinalities are exact while large ones never need a full distinct
-shuffle.
+One aggregate pass per table gives row, NULL and exact distinct counts; the
+distinct counts share one Expand-based aggregation with map-side
+de-duplication.  Planner statistics are stored separately with ANALYZE
+TABLE, which Spark computes with its own sketches.
 """
 
 from __future__ import annotations
@@ -12,25 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EXACT_BELOW = 1000
 
-
-def column_stats(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+def column_stats(df: DataFrame, table_name: str) -> DataFrame:
     """table_name, column_name, row_count, null_count, distinct_count per column."""
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.approx_count_distinct(c, rsd).alias(f"_d{i}")]
-    row = df.agg(*aggs).first()
-    small = [c for i, c in enumerate(cols) if row[f"_d{i}"] <= EXACT_BELOW]
-    exact = {}
-    if small:
-        counted = df.agg(*[F.count_distinct(c).alias(f"_e{i}") for i, c in enumerate(small)]).first()
-        exact = {c: counted[f"_e{i}"] for i, c in enumerate(small)}
-    spark = df.sparkSession
-    data = [(table_name, c, row["_rows"], row[f"_n{i}"], exact.get(c, row[f"_d{i}"])) for i, c in enumerate(cols)]
-    return spark.createDataFrame(
-        data, "table_name string, column_name string, row_count bigint, null_count bigint, distinct_count bigint")
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}")]
+    wide = df.agg(*aggs)
+    per_column = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
+                 F.col(f"_d{i}").alias("distinct_count")) for i, c in enumerate(cols)]))
+    return wide.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("row_count"),
+                       per_column.alias("c")).select(
+        "table_name", "c.column_name", "row_count", "c.null_count", "c.distinct_count")
 
 
 def analyze_for_planner(spark: SparkSession, table: str) -> None:

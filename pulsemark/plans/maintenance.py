@@ -149,8 +149,6 @@ def analyze_store(spark: SparkSession, store: str) -> DataFrame:
         table = _catalog_name(name)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=table_path(store, name), source="parquet")
-        if spark.table(table).columns and "day" in spark.table(table).columns:
-            spark.sql(f"MSCK REPAIR TABLE {table}")
         analyze_for_planner(spark, table)
         parts.append(column_stats(Store(spark, store).table(name), name))
     out = parts[0]

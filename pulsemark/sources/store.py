@@ -20,7 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType, StructField, StructType
+
 from pulsemark.operators.merge import merge_metrics
+from pulsemark.schemas import ANOMALY, METRIC, SUMMARY
 from pulsemark.sources.tables import ANOMALY_LOG, COLUMNS, METRIC_HISTORY, SUMMARY_LOG, table_path
 
 PARTITION_COLUMN = "day"
@@ -44,8 +47,13 @@ def create(name: str, df: DataFrame, folder: str) -> None:
      .partitionBy(PARTITION_COLUMN).parquet(table_path(folder, name)))
 
 
+SCHEMAS = {METRIC_HISTORY: METRIC, ANOMALY_LOG: ANOMALY, SUMMARY_LOG: SUMMARY}
+
+
 def read(spark: SparkSession, folder: str, name: str, with_day: bool = False) -> DataFrame:
-    df = spark.read.parquet(table_path(folder, name))
+    """Read a stored table with its declared schema (an empty table has no files)."""
+    schema = StructType(list(SCHEMAS[name].fields) + [StructField(PARTITION_COLUMN, DateType())])
+    df = spark.read.schema(schema).parquet(table_path(folder, name))
     return df if with_day else df.select(*COLUMNS[name])
 
 

@@ -79,7 +79,16 @@ def backfill_event_metrics(spark: SparkSession, folder: str, topic: str = TELEME
     """
     target = seeded_store(spark, folder, (METRIC_HISTORY,), store, "backfill")
     raw = open_store(spark, folder).raw_messages
-    parse.reject_events(raw, topic).write.mode("overwrite").parquet(f"{target}/rejected_messages.parquet")
-    fresh = metrics.window_metrics(parse.parse_events(raw, topic)).checkpoint(eager=True)
+    # Decode once: the JSON parsing is the costly step, so the decoded records
+    # (raw text kept only for rejects) are checkpointed and both outputs are
+    # derived from them.
+    decoded = parse.decode(raw, topic).select(
+        *parse.EVENT_COLUMNS[:2], "broker_time", "reason", *parse.EVENT_COLUMNS[2:],
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")).checkpoint(eager=True)
+    (decoded.filter(F.col("reason").isNotNull())
+     .select("kafka_partition", "kafka_offset", "broker_time", "value", "reason").distinct()
+     .write.mode("overwrite").parquet(f"{target}/rejected_messages.parquet"))
+    events = decoded.filter(F.col("reason").isNull()).select(*parse.EVENT_COLUMNS).distinct()
+    fresh = metrics.window_metrics(events).checkpoint(eager=True)
     S.upsert_metrics(spark, target, fresh, created_at_col(as_of))
     return S.read(spark, target, METRIC_HISTORY)

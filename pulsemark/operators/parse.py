@@ -30,6 +30,9 @@ OBJECT_START = r"^[ \t\n\r]*\{"
 
 EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "event_time", "service", "endpoint",
                  "latency_ms", "status_code", "is_error"]
+# What window metrics need: the record key plus the measured fields.  Fewer
+# columns make the de-duplication shuffle smaller (endpoints can be long).
+METRIC_EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "event_time", "service", "latency_ms", "is_error"]
 
 
 # The five wire fields are read as VARIANT so that each value keeps its JSON
@@ -95,7 +98,7 @@ def decode(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC) -> DataFrame:
 
 
 def parse_events(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC,
-                 keep_broker_time: bool = False) -> DataFrame:
+                 keep_broker_time: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Accepted telemetry events, one row per distinct record.
 
     A record landed twice (same partition and offset, identical columns)
@@ -104,7 +107,7 @@ def parse_events(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC,
     is the same as grouping on the record key, and it stays a hash aggregate
     with map-side combining (no sort, no first()).
     """
-    cols = list(EVENT_COLUMNS) + (["broker_time"] if keep_broker_time else [])
+    cols = list(columns or EVENT_COLUMNS) + (["broker_time"] if keep_broker_time else [])
     return decode(raw, topic).filter(F.col("reason").isNull()).select(*cols).distinct()
 
 

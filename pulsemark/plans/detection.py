@@ -81,6 +81,7 @@ def incident_backfill_from_raw(spark: SparkSession, folder: str, min_requests: i
     window computed from the landed telemetry, scored against rolling
     baselines of those windows and the SLAs."""
     st = open_store(spark, folder)
-    windows = metrics.assign_metric_ids(metrics.window_metrics(parse.parse_events(st.raw_messages, topic)))
+    windows = metrics.assign_metric_ids(metrics.window_metrics(
+        parse.parse_events(st.raw_messages, topic, columns=parse.METRIC_EVENT_COLUMNS)))
     rules = Rules(min_requests=min_requests)
     return detect.backfill_anomalies(windows, st.sla_targets, rules).drop("metric_id")

@@ -34,13 +34,13 @@ def reject_events(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOPIC
 def window_metrics(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOPIC,
                    window: str = "1 minute") -> DataFrame:
     """One-minute service metrics from the landed telemetry."""
-    events = parse.parse_events(open_store(spark, folder).raw_messages, topic)
+    events = parse.parse_events(open_store(spark, folder).raw_messages, topic, columns=parse.METRIC_EVENT_COLUMNS)
     return metrics.window_metrics(events, window)
 
 
 def hourly_service_rollup(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOPIC) -> DataFrame:
     """Hourly service metrics computed from the events."""
-    events = parse.parse_events(open_store(spark, folder).raw_messages, topic)
+    events = parse.parse_events(open_store(spark, folder).raw_messages, topic, columns=parse.METRIC_EVENT_COLUMNS)
     return metrics.hourly_rollup(events)
 
 
@@ -54,7 +54,8 @@ def late_event_audit(spark: SparkSession, folder: str, topic: str = TELEMETRY_TO
                      delay: timedelta = timedelta(minutes=2)) -> DataFrame:
     """Per window and service: events, those a watermark of `delay` drops, and
     the greatest arrival delay."""
-    events = parse.parse_events(open_store(spark, folder).raw_messages, topic, keep_broker_time=True)
+    events = parse.parse_events(open_store(spark, folder).raw_messages, topic, keep_broker_time=True,
+                                columns=["kafka_partition", "kafka_offset", "event_time", "service"])
     return late.late_event_audit(events, delay)
 
 
@@ -88,7 +89,7 @@ def backfill_event_metrics(spark: SparkSession, folder: str, topic: str = TELEME
     (decoded.filter(F.col("reason").isNotNull())
      .select("kafka_partition", "kafka_offset", "broker_time", "value", "reason").distinct()
      .write.mode("overwrite").parquet(f"{target}/rejected_messages.parquet"))
-    events = decoded.filter(F.col("reason").isNull()).select(*parse.EVENT_COLUMNS).distinct()
+    events = decoded.filter(F.col("reason").isNull()).select(*parse.METRIC_EVENT_COLUMNS).distinct()
     fresh = metrics.window_metrics(events).checkpoint(eager=True)
     S.upsert_metrics(spark, target, fresh, created_at_col(as_of))
     return S.read(spark, target, METRIC_HISTORY)

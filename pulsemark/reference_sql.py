@@ -402,6 +402,69 @@ LEFT JOIN m ON m.service = a.service AND m.window_start = a.window_start AND m.w
 """
 
 
+def _scored(metrics_cte: str, keep_metric_id: bool = True, open_filter: bool = False) -> str:
+    """Anomalies of metric rows `m` (id, window_start, window_end, service,
+    request_count, error_rate, avg_latency_ms): rolling baseline over windows
+    starting 5 to 59 minutes earlier, SLA default 200 ms, 10-request gate."""
+    keep = "metric_id, " if keep_metric_id else ""
+    suppress = """
+  AND NOT EXISTS (SELECT 1 FROM anomaly_log a WHERE a.window_start = c.window_start AND a.service = c.service
+                  AND a.anomaly_type = c.anomaly_type AND a.resolved = false)""" if open_filter else ""
+    return metrics_cte + f"""
+, b AS (
+  SELECT m.id AS metric_id, m.window_start, m.window_end, m.service, m.request_count, m.error_rate, m.avg_latency_ms,
+         avg(x.error_rate) AS ber, avg(x.avg_latency_ms) AS bl
+  FROM m LEFT JOIN m x ON x.service = m.service
+   AND x.window_start >= m.window_start - INTERVAL '59 minutes' AND x.window_start <= m.window_start - INTERVAL '5 minutes'
+  WHERE m.service IS NOT NULL
+  GROUP BY m.id, m.window_start, m.window_end, m.service, m.request_count, m.error_rate, m.avg_latency_ms
+), s AS (
+  SELECT b.*, coalesce(t.sla_ms, 200.0::DOUBLE) AS sla_ms FROM b LEFT JOIN sla_targets t ON t.service = b.service
+), c AS (
+  SELECT metric_id, window_start, window_end, service, 'error_surge' AS anomaly_type, 'error_rate' AS metric_name,
+         error_rate AS v, ber AS base, coalesce(ber, 0.05::DOUBLE) * 3.0::DOUBLE AS t, request_count FROM s
+  UNION ALL
+  SELECT metric_id, window_start, window_end, service, 'latency_spike', 'avg_latency_ms',
+         avg_latency_ms, bl, 2.0::DOUBLE * sla_ms, request_count FROM s
+)
+SELECT {keep}{_minted("anomaly", "metric_id", "anomaly_type")} AS id, CAST(window_end AS TIMESTAMP) AS detected_at,
+  CAST(window_start AS TIMESTAMP) AS window_start, CAST(window_end AS TIMESTAMP) AS window_end, service, anomaly_type,
+  CASE WHEN v > t * 2.0::DOUBLE THEN 'critical' WHEN v > t * 1.5::DOUBLE THEN 'high' ELSE 'medium' END AS severity,
+  metric_name, v AS metric_value, base AS baseline_value, t AS threshold_value,
+  CASE WHEN anomaly_type = 'error_surge' THEN
+    'Error rate ' || printf('%.2f', v * 100.0::DOUBLE) || '% exceeds threshold ' || printf('%.2f', t * 100.0::DOUBLE) || '%'
+    || coalesce(' (baseline: ' || printf('%.2f', base * 100.0::DOUBLE) || '%)', '')
+  ELSE
+    'Avg latency ' || printf('%.1f', v) || 'ms exceeds threshold ' || printf('%.1f', t) || 'ms'
+    || coalesce(' (baseline: ' || printf('%.1f', base) || 'ms)', '')
+  END AS description,
+  false AS resolved, CAST(NULL AS TIMESTAMP) AS resolved_at
+FROM c WHERE request_count >= 10 AND v > t{suppress}
+"""
+
+
+_STORED_METRICS = """
+WITH m AS (SELECT id, window_start, window_end, service, request_count, error_rate, avg_latency_ms FROM metric_history)
+"""
+
+BACKFILL_ANOMALIES = _scored(_STORED_METRICS)
+NEW_ANOMALIES = _scored(_STORED_METRICS, open_filter=True)
+
+# Metric rows computed from the landed telemetry, with their stable ids.
+_RAW_METRICS = EVENTS + f"""
+, m AS (
+  SELECT {_minted("metric", "service", "epoch_us(window_start)")} AS id, window_start,
+         window_start + INTERVAL '1 minute' AS window_end, service, request_count,
+         CAST(error_count AS DOUBLE) / request_count AS error_rate, avg_latency_ms
+  FROM (SELECT time_bucket(INTERVAL '1 minute', event_time) AS window_start, service, count(*) AS request_count,
+               sum(is_error) AS error_count, avg(latency_ms) AS avg_latency_ms
+        FROM events GROUP BY 1, 2)
+)
+"""
+
+INCIDENT_BACKFILL_FROM_RAW = _scored(_RAW_METRICS, keep_metric_id=False)
+
+
 def reference_sql() -> dict[str, str]:
     """{query name: DuckDB SQL} for every query restated here."""
     return {
@@ -443,4 +506,7 @@ def reference_sql() -> dict[str, str]:
         "attach_sla": ATTACH_SLA,
         "pending_anomalies": PENDING_ANOMALIES,
         "anomaly_context": ANOMALY_CONTEXT,
+        "backfill_anomalies": BACKFILL_ANOMALIES,
+        "new_anomalies": NEW_ANOMALIES,
+        "incident_backfill_from_raw": INCIDENT_BACKFILL_FROM_RAW,
     }

@@ -29,6 +29,8 @@ JOBS = {
     "retention_cleanup": maintenance.retention_cleanup, "service_baseline": detection.service_baseline,
     "rolling_baseline": detection.rolling_baseline, "attach_sla": detection.attach_sla,
     "pending_anomalies": narration.pending_anomalies, "anomaly_context": narration.anomaly_context,
+    "backfill_anomalies": detection.backfill_anomalies, "incident_backfill_from_raw": detection.incident_backfill_from_raw,
+    "new_anomalies": lambda spark, folder: detection.new_anomalies(spark, folder, append=False),
 }
 
 

@@ -28,5 +28,5 @@ def to_messages(events: DataFrame) -> DataFrame:
 
 
 def write_text(messages: DataFrame, path: str) -> None:
-    """One unkeyed message per line, as text files under `path`."""
-    messages.select("value").write.mode("overwrite").text(path)
+    """One unkeyed message per line, as text files under a new folder `path`."""
+    messages.select("value").write.mode("errorifexists").text(path)

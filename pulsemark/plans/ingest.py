@@ -27,7 +27,7 @@ def reject_events(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOPIC
     read back from it."""
     rejects = parse.reject_events(open_store(spark, folder).raw_messages, topic)
     target = quarantine or f"{run_folder(spark, 'quarantine')}/rejected_messages.parquet"
-    rejects.write.mode("overwrite").parquet(target)
+    rejects.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

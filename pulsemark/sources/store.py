@@ -42,8 +42,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def create(name: str, df: DataFrame, folder: str) -> None:
-    """Write `df` as stored table `name` of a store folder (replacing it)."""
-    (_with_day(name, df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Write `df` as a new stored table `name` of a store folder; an existing
+    table is never replaced."""
+    (_with_day(name, df).write.mode("errorifexists")
      .partitionBy(PARTITION_COLUMN).parquet(table_path(folder, name)))
 
 

@@ -65,7 +65,7 @@ def resolve_as_of(as_of: datetime | int | None, df: DataFrame, column: str) -> i
 def since(column: str | Column, as_of: int | None, span: timedelta | None) -> Column:
     """`column >= as_of - span` (no upper bound); all rows when span is None.
 
-    With as_of None (an empty reference table) nothing is recent.
+    With as_of None (an empty table to measure from) nothing is recent.
     """
     col = F.col(column) if isinstance(column, str) else column
     if span is None:

@@ -46,8 +46,8 @@ def quality_report(metrics: DataFrame, as_of: int | None, look_back: timedelta |
 
 def quality_report_literal(metrics: DataFrame, as_of: int | None, look_back: timedelta = timedelta(hours=1),
                            cfg: Maintenance = Maintenance()) -> DataFrame:
-    """The counts as the original maintenance job states them: each check is
-    `failure OR recent`, so every row of the last hour counts for all three."""
+    """Legacy-compatible counts: each check is `failure OR recent`, so every
+    row of the last hour counts for all three."""
     null, negative, outlier = quality_checks(cfg)
     recent = _true(T.since("window_start", as_of, look_back))
     return metrics.agg(F.count_if(null | recent).alias("null_count"),

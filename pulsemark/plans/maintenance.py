@@ -33,7 +33,7 @@ def quality_report(spark: SparkSession, folder: str, as_of: datetime | int | Non
 
 
 def quality_report_literal(spark: SparkSession, folder: str, as_of: datetime | int | None = None) -> DataFrame:
-    """The quality counts with the original job's `OR recent` predicates."""
+    """The legacy-compatible quality counts (`failure OR recent`)."""
     st = open_store(spark, folder)
     return Q.quality_report_literal(st.metric_history, _metric_as_of(st, as_of))
 

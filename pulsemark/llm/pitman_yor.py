@@ -38,7 +38,7 @@ from pulsemark.session import run_folder
 SHARE = 1 / 1000
 #: Stands for the end of a text; no word is empty.
 END = b""
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
 
 
 def _hash(words: list[bytes]) -> np.ndarray:
@@ -154,14 +154,14 @@ class Model:
 
 def outcomes(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
     if not len(frequent):
-        return np.zeros(len(words), np.int64)
+        return np.zeros(len(words), np.int32)
     at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[at] == words, at, len(frequent))
+    return np.where(frequent[at] == words, at, len(frequent)).astype(np.int32)
 
 
 def _before(now: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     """The outcome before each token; a text begins after an end."""
-    before = np.concatenate([[end], now[:-1]])
+    before = np.concatenate([np.array([end], now.dtype), now[:-1]])
     before[np.cumsum(sizes)[:-1]] = end
     return before
 
@@ -170,12 +170,14 @@ def _follow(frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(frequent) + 1
         seen = np.zeros(size * size, np.int64)
+        end = int(outcomes(frequent, _hash([END]))[0])
         for batch in batches:
-            for row in batch.to_pylist():
-                sizes = np.frombuffer(row["sizes"], "<i4")
-                now = outcomes(frequent, np.array(row["words"], np.int64))[np.frombuffer(row["tokens"], "<u4")]
-                pair = _before(now, sizes, int(outcomes(frequent, _hash([END]))[0])) * size + now
-                seen += np.bincount(pair[np.repeat(np.array(row["training"], bool), sizes)], minlength=size * size)
+            for words, sizes, tokens, training in zip(*batch.columns):
+                sizes = np.frombuffer(sizes.as_buffer(), "<i4")
+                now = outcomes(frequent, words.values.to_numpy())[np.frombuffer(tokens.as_buffer(), "<u4")]
+                pair = _before(now, sizes, end).astype(np.int64) * size + now
+                learnt = np.repeat(training.values.to_numpy(zero_copy_only=False), sizes)
+                seen += np.bincount(pair[learnt], minlength=size * size)
         some = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["pair", "n"])
 
@@ -222,8 +224,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
         for whole in batches:
             for i in range(whole.num_rows):
                 row = {n: whole.column(n)[i] for n in whole.schema.names}
-                sizes = np.frombuffer(row["sizes"].as_py(), "<i4")
-                tokens = np.frombuffer(row["tokens"].as_py(), "<u4")
+                sizes = np.frombuffer(row["sizes"].as_buffer(), "<i4")
+                tokens = np.frombuffer(row["tokens"].as_buffer(), "<u4")
                 hashes = row["words"].values.to_numpy()
                 counts = np.zeros(len(hashes), np.int64)
                 if row["places"].is_valid:
@@ -233,7 +235,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
                 now = outcome[tokens]
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
                 add = lambda values: np.add.reduceat(values, starts)
-                score = add(follow[_before(now, sizes, end), now] + alone[tokens])
+                score = add(follow[_before(now, sizes, end), now]) + add(alone[tokens])
                 base = add(np.log10((counts + 1) / (model.tokens + model.words + 1))[tokens])
                 known = add((counts > 0).astype(np.int64)[tokens])
                 n = len(sizes)

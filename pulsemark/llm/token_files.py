@@ -21,6 +21,7 @@ import os
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,19 @@ def read_tokenizer(folder: str | None = None, name: str = VOCABULARY) -> str:
         return file.read()
 
 
+class Codes(dict):
+    """Numbers words in the order they come, and lists the ones that are new."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = len(self)
+        self.new.append(word)
+        return code
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white
     space, remembering the ids of words it has met.
@@ -57,42 +71,62 @@ class WordEncoder:
     def __init__(self, definition: str, remembered: int = 700_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.folds_case = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("AZ") == "az"
+        seen = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        self.folds_case = seen("AZ") == "az"
+        # Whether "word.," is merged as "word" and ".,", so that common words need no normalizing.
+        self.parts_words = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(seen("az.,"))] == ["az", ".,"]
         self.remembered = remembered
         self.clear()
 
     def clear(self) -> None:
-        self.codes: dict[bytes, int] = {}
+        self.codes = Codes()
+        self.pieces: dict[bytes, list[int]] = {b"": []}
         self.ids, self.ends = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64)
 
+    def _piece(self, piece: bytes) -> list[int]:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            ids = self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece.decode())]
+        return ids
+
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        n, first = len(self.codes), self.ends[len(self.codes)]
+        """Append the ids of new words, which are numbered last."""
+        ids: list[list[int]] = []
+        other = []
+        for word in words:
+            core = word.rstrip(b".,")
+            if self.parts_words and core.isalpha() and (self.folds_case or core.islower()):
+                ids.append(self._piece(core) + self._piece(word[len(core):]))
+            else:
+                other.append(len(ids))
+                ids.append([])
+        found = self.tokenizer.encode_batch_fast([words[i].decode() for i in other], add_special_tokens=False)
+        for i, encoded in zip(other, found):
+            ids[i] = encoded.ids
+        n = len(self.codes) - len(words)
+        first = self.ends[n]
         ends = first + np.cumsum([len(i) for i in ids])
-        flat = np.array([x for i in ids for x in i], np.uint32)
         while len(self.ends) <= n + len(words):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        while len(self.ids) < first + len(flat):
+        while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ends[n + 1: n + 1 + len(words)] = ends
-        self.ids[first: first + len(flat)] = flat
-        self.codes.update(zip(words, range(n, n + len(words))))
+        self.ids[first: ends[-1]] = np.fromiter(chain.from_iterable(ids), np.uint32, int(ends[-1] - first))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids end."""
         if len(self.codes) > self.remembered:
             self.clear()
         words = [(t.lower() if self.folds_case else t).split() for t in texts]
-        new = {w for text in words for w in text if w not in self.codes}
-        if new:
-            self._learn(list(new))
-        code = self.codes
-        codes = np.array([code[w] for text in words for w in text], np.int64)
+        lengths = [len(w) for w in words]
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64, sum(lengths))
+        if self.codes.new:
+            self._learn(self.codes.new)
+            self.codes.new = []
         sizes = self.ends[codes + 1] - self.ends[codes]
         stops = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.ends[codes] - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]
-        return ids, np.concatenate([[0], stops])[np.cumsum([len(w) for w in words])]
+        return ids, np.concatenate([[0], stops])[np.cumsum(lengths)]
 
 
 @lru_cache(maxsize=1)

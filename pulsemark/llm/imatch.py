@@ -119,7 +119,12 @@ def fingerprints(docs: DataFrame, terms: list[bytes], texts: dict[str, str]) ->
         signer = Signer(terms)
         for whole in batches:
             for batch in slices([whole], next(iter(texts))):
-                signed = [pa.array([signer.sign(t) for t in batch.column(name).to_pylist()], pa.string()) for name in texts]
+                known: dict[bytes, str] = {}
+                signed = []
+                for name in texts:
+                    column = batch.column(name).to_pylist()
+                    known |= {t: signer.sign(t) for t in set(column) - known.keys()}
+                    signed.append(pa.array([known[t] for t in column], pa.string()))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *signed], [*kept, *texts])
 
     return docs.select(*kept, *[utf8(column).alias(name) for name, column in texts.items()]).mapInArrow(run, schema)

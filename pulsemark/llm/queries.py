@@ -59,18 +59,16 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     The edited text has the last third replaced by the start of the next
     document, in descending order of doc_id."""
-    checkpoint_dir(spark)
     docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     terms = imatch.lexicon(docs)
-    edited = with_next(docs, "doc_id", {"next_id": "doc_id", "next_text": "text"})
+    edited = with_next(docs, "doc_id", {"next_text": "text"})
     edited = edited.withColumn("n_chars", F.length("text").cast("long")).withColumn("cut", F.floor(F.col("n_chars") / 3))
     edited = edited.withColumn("edited", F.concat(
         F.substring("text", 1, (F.col("n_chars") - F.col("cut")).cast("int")), F.substring("next_text", 1, F.col("cut").cast("int"))))
     signed = imatch.fingerprints(
-        edited.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "text", "edited"),
-        terms, {"fingerprint": "text", "edited_fingerprint": "edited"}).checkpoint()
-    following = signed.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return signed.join(following, "next_id").select(
+        edited.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "text", "edited", "next_text"),
+        terms, {"fingerprint": "text", "edited_fingerprint": "edited", "next_fingerprint": "next_text"})
+    return signed.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         imatch.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         imatch.likeness("fingerprint", "next_fingerprint").alias("near_next"))

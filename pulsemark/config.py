@@ -77,13 +77,4 @@ class Maintenance:
 
 
 DASHBOARD_HOURS = 3
-DASHBOARD_HOUR_CHOICES = (1, 3, 6, 12, 24)
 TELEMETRY_TOPIC = "raw_events"
-
-
-@dataclass(frozen=True)
-class Defaults:
-    rules: Rules = field(default_factory=Rules)
-    narration: NarrationSettings = field(default_factory=NarrationSettings)
-    stream: StreamSettings = field(default_factory=StreamSettings)
-    maintenance: Maintenance = field(default_factory=Maintenance)

@@ -2,16 +2,14 @@
 
 Ids minted by this library are a pure function of a row's natural key: the
 same key gets the same id in every run, in any partitioning and on any subset
-of the input, so replays and upserts never mint new ids.  The id is 60 bits
-of the MD5 of a length-prefixed encoding of the key, offset by 2**62 so that
-minted ids never meet ids from an external sequence below 2**62.
+of the input, so replays and upserts never mint new ids.  They start at 2**62, so
+they never meet ids from an external sequence below that.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 MINTED_ID_BASE = 1 << 62
 
@@ -38,9 +36,9 @@ def mint_id(kind: str, *parts: Column) -> Column:
 
 
 def metric_id(service: str | Column = "service", window_start: str | Column = "window_start") -> Column:
-    """Id of a metric window, from (service, window_start)."""
-    return mint_id("metric", key_part(service), key_part(window_start, timestamp=True))
-
-
-def is_timestamp(dtype) -> bool:
-    return isinstance(dtype, TimestampType)
+    """Id of a one-minute metric window: the minute's number in 26 bits, then 36
+    bits of the service's digest.  Windows of different minutes never share an
+    id; only services can collide, so the chance doesn't grow with the history."""
+    minute = F.pmod(F.floor(F.unix_micros(key_part(window_start)) / 60_000_000), F.lit(1 << 26))
+    digest = F.conv(F.substring(F.md5(_part(key_part(service))), 1, 9), 16, 10).cast("bigint")
+    return (F.shiftleft(F.coalesce(minute, F.lit(0)).cast("bigint"), 36) + digest + F.lit(MINTED_ID_BASE)).alias("id")

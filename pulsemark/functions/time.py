@@ -24,11 +24,6 @@ def to_micros(instant: datetime) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def from_micros(micros: int) -> datetime:
-    """UTC datetime of epoch microseconds."""
-    return _EPOCH + timedelta(microseconds=micros)
-
-
 def instant(value: datetime | int) -> Column:
     """A TIMESTAMP literal for a datetime or epoch microseconds."""
     micros = value if isinstance(value, int) else to_micros(value)

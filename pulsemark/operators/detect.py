@@ -54,11 +54,21 @@ def drop_open(candidates: DataFrame, anomaly_log: DataFrame) -> DataFrame:
     return candidates.join(open_anomalies(anomaly_log), ANOMALY_KEY, "left_anti")
 
 
+def renumber_recurring(candidates: DataFrame, anomaly_log: DataFrame, *key: str) -> DataFrame:
+    """Give candidates whose key the log already holds, resolved, a new id: one
+    that also depends on how often it is there.  An old summary then can't be
+    taken for the new anomaly's."""
+    seen = anomaly_log.groupBy(*ANOMALY_KEY).agg(F.count("*").alias("_seen"))
+    again = mint_id("anomaly", *[key_part(k) for k in key], key_part("detected_at", timestamp=True), key_part("_seen"))
+    return candidates.join(seen, ANOMALY_KEY, "left").withColumn(
+        "id", F.when(F.col("_seen").isNull(), F.col("id")).otherwise(again)).select(*candidates.columns)
+
+
 def new_anomalies(metrics: DataFrame, sla_targets: DataFrame, anomaly_log: DataFrame,
                   rules: Rules = Rules()) -> DataFrame:
     """Backfill candidates not already open in the anomaly log, ready to append."""
-    return drop_open(backfill_anomalies(metrics, sla_targets, rules), anomaly_log).select(
-        "metric_id", *ANOMALY_OUTPUT)
+    fresh = drop_open(backfill_anomalies(metrics, sla_targets, rules), anomaly_log).select("metric_id", *ANOMALY_OUTPUT)
+    return renumber_recurring(fresh, anomaly_log, "metric_id", "anomaly_type")
 
 
 def detect_anomalies(metrics: DataFrame, sla_targets: DataFrame, anomaly_log: DataFrame | None,
@@ -85,4 +95,5 @@ def detect_anomalies(metrics: DataFrame, sla_targets: DataFrame, anomaly_log: Da
     done = _finish(single, detected_at,
                    mint_id("anomaly", key_part("service"), key_part("window_start", timestamp=True),
                            key_part("anomaly_type"), key_part(detected_at, timestamp=True)))
-    return done.select(*ANOMALY_OUTPUT)
+    found = done.select(*ANOMALY_OUTPUT)
+    return found if anomaly_log is None else renumber_recurring(found, anomaly_log, "service", "window_start", "anomaly_type")

@@ -17,6 +17,7 @@ events, and no step sorts or groups raw events by a hot key.
 from __future__ import annotations
 
 from datetime import timedelta
+from math import gcd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,10 +28,12 @@ def _pos(prefix: str = "") -> F.Column:
                     F.col(f"{prefix}kafka_offset").alias("o"))
 
 
-def first_arrival_at_or_after(events: DataFrame, boundaries: DataFrame) -> DataFrame:
-    """For each minute boundary `t` in `boundaries`, the earliest arrival
-    position among events with event_time >= t (NULL when none)."""
-    per_minute = (events.groupBy(F.date_trunc("minute", "event_time").alias("t"))
+def first_arrival_at_or_after(events: DataFrame, boundaries: DataFrame, grain: int = 60_000_000) -> DataFrame:
+    """For each instant `t` in `boundaries`, the earliest arrival position among
+    events with event_time >= t (NULL when none).  Every `t` is a multiple of
+    `grain` microseconds."""
+    start = F.timestamp_micros(F.unix_micros("event_time") - F.pmod(F.unix_micros("event_time"), F.lit(grain)))
+    per_minute = (events.groupBy(start.alias("t"))
                   .agg(F.min(_pos()).alias("first")))
     probes = boundaries.select("t", F.lit(None).cast(per_minute.schema["first"].dataType).alias("first"))
     marked = per_minute.withColumn("_probe", F.lit(False)).unionByName(probes.withColumn("_probe", F.lit(True)))
@@ -42,12 +45,12 @@ def first_arrival_at_or_after(events: DataFrame, boundaries: DataFrame) -> DataF
 
 def flag_late(events: DataFrame, delay: timedelta = timedelta(minutes=2), window: str = "1 minute") -> DataFrame:
     """Events with window_start/window_end and `late`, for a watermark of `delay`."""
-    seconds = int(delay.total_seconds())
+    micros = delay // timedelta(microseconds=1)
     w = F.window("event_time", window)
     ev = events.select("*", w.start.alias("window_start"), w.end.alias("window_end"))
-    ev = ev.withColumn("_t", F.col("window_end") + F.make_dt_interval(secs=F.lit(seconds)))
+    ev = ev.withColumn("_t", F.timestamp_micros(F.unix_micros("window_end") + micros))
     boundaries = ev.select(F.col("_t").alias("t")).distinct()
-    first = first_arrival_at_or_after(events, boundaries).withColumnRenamed("t", "_t")
+    first = first_arrival_at_or_after(events, boundaries, gcd(60_000_000, micros)).withColumnRenamed("t", "_t")
     joined = ev.join(first, "_t", "left")
     late = F.coalesce(F.col("first_after") < _pos(), F.lit(False))
     return joined.withColumn("late", late).drop("_t", "first_after")

@@ -24,7 +24,7 @@ from pulsemark.config import TELEMETRY_TOPIC
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 # A JSON text whose first non-blank character is `{` is an object.
 OBJECT_START = r"^[ \t\n\r]*\{"
 
@@ -36,11 +36,14 @@ METRIC_EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "event_time", "servic
 
 
 # The five wire fields are read as VARIANT so that each value keeps its JSON
-# type; the corrupt-record column marks text that is not a JSON object.
-_WIRE_SCHEMA = ("event_time variant, service variant, endpoint variant, "
-                "latency_ms variant, status_code variant, _corrupt string")
-# A JSON object ends with `}`; this also refuses trailing text after it.
-OBJECT_END = r"\}[ \t\n\r]*$"
+# type; the corrupt-record column marks text that is not JSON.  The parser
+# stops at the end of the first value, so the message is parsed as a member of
+# an object with a closing member after it: only when that is found was the
+# message one whole value.
+_WIRE_SCHEMA = ("message struct<event_time variant, service variant, endpoint variant, "
+                "latency_ms variant, status_code variant>, whole boolean, _corrupt string")
+_STRICT = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _typed(field: Column, json_type: str, spark_type: str) -> Column:
@@ -67,12 +70,12 @@ def decode(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC) -> DataFrame:
     record = ["kafka_partition", "kafka_offset", "broker_time", "value"]
     value = F.col("value")
     parsed = raw.select(*record, F.from_json(
-        value, _WIRE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("j"))
-    j = F.col("j")
+        F.concat(F.lit('{"message":'), value, F.lit(',"whole":true}')), _WIRE_SCHEMA, _STRICT).alias("j"))
+    whole, j = F.col("j"), F.col("j.message")
     typed = parsed.select(
         *record,
-        (j.isNotNull() & j["_corrupt"].isNull() & F.regexp_like(value, F.lit(OBJECT_START))
-         & F.regexp_like(value, F.lit(OBJECT_END))).alias("is_object"),
+        (j.isNotNull() & whole["_corrupt"].isNull() & whole["whole"]
+         & F.regexp_like(value, F.lit(OBJECT_START))).alias("is_object"),
         _typed(j["event_time"], "STRING", "string").alias("time_text"),
         _typed(j["service"], "STRING", "string").alias("service"),
         _typed(j["endpoint"], "STRING", "string").alias("endpoint"),
@@ -116,8 +119,3 @@ def reject_events(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC) -> DataFr
     return (decode(raw, topic).filter(F.col("reason").isNotNull())
             .select("kafka_partition", "kafka_offset", "broker_time", "value", "reason")
             .distinct())
-
-
-def split_events(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC) -> tuple[DataFrame, DataFrame]:
-    """(accepted events, rejects) from one decode; persist `raw` to share it."""
-    return parse_events(raw, topic), reject_events(raw, topic)

@@ -87,8 +87,8 @@ def anomaly_timeline(feed: DataFrame) -> DataFrame:
 
 def anomaly_table(feed: DataFrame) -> DataFrame:
     """Six-column listing with the detection time as text to the second."""
-    return feed.select("id", utc_text("detected_at").alias("detected_at"), "service", "anomaly_type",
-                       "severity", "description", "resolved").orderBy(F.col("detected_at").desc())
+    return feed.orderBy(F.col("detected_at").desc()).select(
+        "id", utc_text("detected_at").alias("detected_at"), "service", "anomaly_type", "severity", "description", "resolved")
 
 
 def incident_cards(feed: DataFrame) -> DataFrame:

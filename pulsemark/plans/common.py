@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemark.functions import time as T
-from pulsemark.session import ensure_utc, run_folder
+from pulsemark.session import checkpoint_dir, ensure_utc, run_folder
 from pulsemark.sources import store as S
 from pulsemark.sources.tables import Store
 
@@ -31,9 +31,12 @@ def created_at_col(as_of: datetime | int | None) -> Column:
 
 
 def seeded_store(spark: SparkSession, folder: str, names: tuple[str, ...], store: str | None, purpose: str) -> str:
-    """The store folder to write to; a new one seeded with `names` from `folder`
-    when `store` is None."""
+    """The store folder to write to, with the tables `names` in it: `store`, where
+    missing tables are created empty and others are left as they are, or a new
+    one with a copy of those in `folder` when `store` is None."""
+    checkpoint_dir(spark)
     if store is not None:
+        S.create_missing(spark, store, names)
         return store
     target = run_folder(spark, purpose)
     src = Store(spark, folder)

@@ -50,10 +50,12 @@ def new_anomalies(spark: SparkSession, folder: str, rules: Rules = Rules(), stor
     """Rescored history minus anomalies still open in the log; the survivors
     are appended to the store's anomaly table (resolved false)."""
     st = open_store(spark, folder)
-    fresh = detect.new_anomalies(st.metric_history, st.sla_targets, st.anomaly_log, rules).checkpoint(eager=True)
-    if append:
-        target = seeded_store(spark, folder, (ANOMALY_LOG,), store, "rescore")
-        S.append(ANOMALY_LOG, fresh.drop("metric_id"), target)
+    if not append:
+        return detect.new_anomalies(st.metric_history, st.sla_targets, st.anomaly_log, rules)
+    target = seeded_store(spark, folder, (ANOMALY_LOG,), store, "rescore")
+    log = S.read(spark, target, ANOMALY_LOG)
+    fresh = detect.new_anomalies(st.metric_history, st.sla_targets, log, rules).checkpoint(eager=True)
+    S.append(ANOMALY_LOG, fresh.drop("metric_id"), target)
     return fresh
 
 
@@ -69,7 +71,7 @@ def detect_anomalies(spark: SparkSession, folder: str, as_of: datetime | int | N
     merged = backfill_event_metrics(spark, folder, topic=topic, store=target)
     at = T.resolve_as_of(micros(as_of), merged, "window_end")
     log = S.read(spark, target, ANOMALY_LOG)
-    found = detect.detect_anomalies(merged, open_store(spark, folder).sla_targets, log, at, rules)
+    found = detect.detect_anomalies(merged, open_store(spark, folder).sla_targets, log, at or 0, rules)
     found = found.checkpoint(eager=True)
     S.append(ANOMALY_LOG, found, target)
     return found

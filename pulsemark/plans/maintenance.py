@@ -16,9 +16,8 @@ from pulsemark.operators import retention as RT
 from pulsemark.operators.stats import analyze_for_planner, column_stats
 from pulsemark.plans.common import micros, open_store, seeded_store
 from pulsemark.sources import store as S
-from pulsemark.sources.tables import ANOMALY_LOG, METRIC_HISTORY, STORED_TABLES, SUMMARY_LOG, Store, table_path
+from pulsemark.sources.tables import ANOMALY_LOG, METRIC_HISTORY, SCHEMAS, STORED_TABLES, SUMMARY_LOG, Store, table_path
 
-_ALWAYS = datetime(1, 1, 1)
 
 
 def _metric_as_of(st: Store, as_of):
@@ -81,31 +80,37 @@ def monitoring_checks(spark: SparkSession, folder: str, as_of: datetime | int |
 
 
 def _survivors(st: Store, at: int, keep: timedelta):
-    metrics = RT.retain_metrics(st.metric_history, at, keep)
-    summaries = RT.retain_summaries(st.summary_log, at, keep)
-    anomalies = RT.retain_anomalies(st.anomaly_log, summaries, at, keep)
-    return metrics, anomalies, summaries
+    summaries = lambda: RT.retain_summaries(st.summary_log, at, keep)
+    return (lambda: RT.retain_metrics(st.metric_history, at, keep),
+            lambda: RT.retain_anomalies(st.anomaly_log, summaries(), at, keep), summaries)
+
+
+def _retained(spark: SparkSession, folder: str, name: str, as_of: datetime | int | None, keep: timedelta,
+              store: str | None) -> DataFrame:
+    """Remove the expired rows of one stored table and return what is left."""
+    at = _metric_as_of(open_store(spark, folder), as_of) or 0
+    target = seeded_store(spark, folder, STORED_TABLES if name == ANOMALY_LOG else (name,), store, "retain")
+    metrics, anomalies, summaries = _survivors(Store(spark, target), at, keep)
+    S.replace_rows(spark, target, name, {METRIC_HISTORY: metrics, ANOMALY_LOG: anomalies, SUMMARY_LOG: summaries}[name]())
+    return S.read(spark, target, name)
 
 
 def retain_metrics(spark: SparkSession, folder: str, as_of: datetime | int | None = None,
-                   keep: timedelta = RT.RETENTION) -> DataFrame:
-    """Metric rows surviving retention."""
-    st = open_store(spark, folder)
-    return RT.retain_metrics(st.metric_history, _metric_as_of(st, as_of) or 0, keep)
+                   keep: timedelta = RT.RETENTION, store: str | None = None) -> DataFrame:
+    """Expire metric rows; returns those that stay."""
+    return _retained(spark, folder, METRIC_HISTORY, as_of, keep, store)
 
 
 def retain_summaries(spark: SparkSession, folder: str, as_of: datetime | int | None = None,
-                     keep: timedelta = RT.RETENTION) -> DataFrame:
-    """Summaries surviving retention."""
-    st = open_store(spark, folder)
-    return RT.retain_summaries(st.summary_log, _metric_as_of(st, as_of) or 0, keep)
+                     keep: timedelta = RT.RETENTION, store: str | None = None) -> DataFrame:
+    """Expire incident summaries; returns those that stay."""
+    return _retained(spark, folder, SUMMARY_LOG, as_of, keep, store)
 
 
 def retain_anomalies(spark: SparkSession, folder: str, as_of: datetime | int | None = None,
-                     keep: timedelta = RT.RETENTION) -> DataFrame:
-    """Anomalies surviving retention."""
-    st = open_store(spark, folder)
-    return _survivors(st, _metric_as_of(st, as_of) or 0, keep)[1]
+                     keep: timedelta = RT.RETENTION, store: str | None = None) -> DataFrame:
+    """Expire resolved anomalies that no surviving summary needs; returns those that stay."""
+    return _retained(spark, folder, ANOMALY_LOG, as_of, keep, store)
 
 
 def _counts(st: Store) -> dict[str, int]:
@@ -148,7 +153,7 @@ def analyze_store(spark: SparkSession, store: str) -> DataFrame:
     for name in STORED_TABLES:
         table = _catalog_name(name)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=table_path(store, name), source="parquet")
+        spark.catalog.createTable(table, path=table_path(store, name), source="parquet", schema=SCHEMAS[name])
         analyze_for_planner(spark, table)
         parts.append(column_stats(Store(spark, store).table(name), name))
     out = parts[0]

@@ -74,9 +74,9 @@ def narrate_anomalies(spark: SparkSession, folder: str, backend=None, as_of: dat
     st = open_store(spark, folder)
     at = _as_of(st, as_of)
     created = created_at_col(at)
-    rows = N.narrate_anomalies(st.anomaly_log, st.summary_log, st.metric_history,
+    target = seeded_store(spark, folder, (SUMMARY_LOG,), store, "narrate")
+    rows = N.narrate_anomalies(st.anomaly_log, S.read(spark, target, SUMMARY_LOG), st.metric_history,
                                backend or N.RecordedReplies(st.model_replies), at, created, settings)
     rows = rows.checkpoint(eager=True)
-    target = seeded_store(spark, folder, (SUMMARY_LOG,), store, "narrate")
     S.append(SUMMARY_LOG, rows, target)
     return rows

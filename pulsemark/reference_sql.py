@@ -94,9 +94,15 @@ def _minted(kind: str, *parts: str) -> str:
     return f"(('0x' || substr(md5('{kind}' || '|' || {enc}), 1, 15))::BIGINT + {_ID_BASE})"
 
 
+def _metric_id(service: str, micros: str) -> str:
+    """2**62, the minute's number in 26 bits, and 9 hex digits of md5 over the service."""
+    text = f"coalesce(CAST(length({service}) AS VARCHAR) || ':' || {service}, '~')"
+    return (f"(({micros} // 60000000) % 67108864 * 68719476736 + ('0x' || substr(md5({text}), 1, 9))::BIGINT + {_ID_BASE})")
+
+
 ASSIGN_METRIC_IDS = EVENTS + f"""
 SELECT DISTINCT CAST(time_bucket(INTERVAL '1 minute', event_time) AS TIMESTAMP) AS window_start, service,
-  {_minted("metric", "service", "epoch_us(time_bucket(INTERVAL '1 minute', event_time))")} AS id
+  {_metric_id("service", "epoch_us(time_bucket(INTERVAL '1 minute', event_time))")} AS id
 FROM events
 """
 
@@ -453,7 +459,7 @@ NEW_ANOMALIES = _scored(_STORED_METRICS, open_filter=True)
 # Metric rows computed from the landed telemetry, with their stable ids.
 _RAW_METRICS = EVENTS + f"""
 , m AS (
-  SELECT {_minted("metric", "service", "epoch_us(window_start)")} AS id, window_start,
+  SELECT {_metric_id("service", "epoch_us(window_start)")} AS id, window_start,
          window_start + INTERVAL '1 minute' AS window_end, service, request_count,
          CAST(error_count AS DOUBLE) / request_count AS error_rate, avg_latency_ms
   FROM (SELECT time_bucket(INTERVAL '1 minute', event_time) AS window_start, service, count(*) AS request_count,

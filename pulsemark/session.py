@@ -44,8 +44,9 @@ def create_session(master: str = "local[*]", app_name: str = "pulsemark",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC."""
+    """Pin the session time zone to UTC, and let JSON objects repeat a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

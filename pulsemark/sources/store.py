@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from pulsemark.operators.merge import merge_metrics
-from pulsemark.schemas import ANOMALY, METRIC, SUMMARY
-from pulsemark.sources.tables import ANOMALY_LOG, COLUMNS, METRIC_HISTORY, SUMMARY_LOG, table_path
+from pulsemark.sources.tables import ANOMALY_LOG, COLUMNS, METRIC_HISTORY, SCHEMAS, SUMMARY_LOG, table_path
 
 PARTITION_COLUMN = "day"
 PARTITION_SOURCE = {METRIC_HISTORY: "window_start", ANOMALY_LOG: "window_start", SUMMARY_LOG: "created_at"}
@@ -48,7 +47,11 @@ def create(name: str, df: DataFrame, folder: str) -> None:
      .partitionBy(PARTITION_COLUMN).parquet(table_path(folder, name)))
 
 
-SCHEMAS = {METRIC_HISTORY: METRIC, ANOMALY_LOG: ANOMALY, SUMMARY_LOG: SUMMARY}
+def create_missing(spark: SparkSession, folder: str, names: tuple[str, ...]) -> None:
+    """Create those of the stored tables `names` that a store folder lacks, empty."""
+    for name in names:
+        if not exists(spark, table_path(folder, name)):
+            create(name, spark.createDataFrame([], SCHEMAS[name]), folder)
 
 
 def read(spark: SparkSession, folder: str, name: str, with_day: bool = False) -> DataFrame:

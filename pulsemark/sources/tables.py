@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemark.schemas import ANOMALY, METRIC, SUMMARY
+
 RAW_MESSAGES = "raw_messages"
 SLA_TARGETS = "sla_targets"
 METRIC_HISTORY = "metric_history"
@@ -34,6 +36,7 @@ SUMMARY_COLUMNS = [
     "summary", "possible_causes", "affected_metrics", "llm_model",
 ]
 
+SCHEMAS = {METRIC_HISTORY: METRIC, ANOMALY_LOG: ANOMALY, SUMMARY_LOG: SUMMARY}
 COLUMNS = {METRIC_HISTORY: METRIC_COLUMNS, ANOMALY_LOG: ANOMALY_COLUMNS, SUMMARY_LOG: SUMMARY_COLUMNS}
 
 
@@ -43,11 +46,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a store folder."""
-    df = spark.read.parquet(table_path(folder, name))
-    if name in COLUMNS:
-        df = df.select(*COLUMNS[name])
-    return df
+    """Read one table of a store folder; stored tables have their declared
+    columns even when retention has emptied them."""
+    path = table_path(folder, name)
+    if name in SCHEMAS:
+        return spark.read.schema(SCHEMAS[name]).parquet(path).select(*COLUMNS[name])
+    return spark.read.parquet(path)
 
 
 class Store:

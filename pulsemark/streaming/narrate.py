@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemark.config import NarrationSettings
@@ -24,12 +25,17 @@ from pulsemark.sources import store as S
 from pulsemark.sources.tables import METRIC_HISTORY, SUMMARY_LOG, table_path, ANOMALY_LOG
 
 
+#: Ids of the anomalies that the stream has narrated, kept apart from the tables that retention shortens.
+NARRATED = "narrated_anomalies"
+
+
 def narrate_batch(store: str, backend, settings: NarrationSettings = NarrationSettings()):
     """A foreachBatch function narrating the anomalies of each micro-batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.select(*[f.name for f in ANOMALY.fields]).persist()
+        done = spark.read.schema("anomaly_id long").parquet(table_path(store, NARRATED))
+        fresh = batch.select(*[f.name for f in ANOMALY.fields]).join(done, F.col("id") == done.anomaly_id, "left_anti").persist()
         try:
             if fresh.isEmpty():
                 return
@@ -41,6 +47,7 @@ def narrate_batch(store: str, backend, settings: NarrationSettings = NarrationSe
             rows = rows.checkpoint(eager=True)
             if not rows.isEmpty():
                 S.append(SUMMARY_LOG, rows, store)
+                rows.select("anomaly_id").write.mode("append").parquet(table_path(store, NARRATED))
         finally:
             fresh.unpersist()
 
@@ -50,7 +57,13 @@ def narrate_batch(store: str, backend, settings: NarrationSettings = NarrationSe
 def start_narration(spark: SparkSession, store: str, checkpoint: str, backend,
                     settings: NarrationSettings = NarrationSettings(), available_now: bool = False,
                     trigger_interval: str = "60 seconds", query_name: str = "narrate_anomalies") -> StreamingQuery:
-    """Start the narration query over the store's anomaly table."""
+    """Start the narration query over the store's anomaly table.
+
+    Retention rewrites that table, which makes old anomalies look new to the
+    stream; those narrated before are left out by their ids."""
+    S.create_missing(spark, store, (METRIC_HISTORY, ANOMALY_LOG, SUMMARY_LOG))
+    if not S.exists(spark, table_path(store, NARRATED)):
+        spark.createDataFrame([], "anomaly_id long").write.parquet(table_path(store, NARRATED))
     schema = StructType(list(ANOMALY.fields) + [StructField(S.PARTITION_COLUMN, DateType())])
     source = spark.readStream.schema(schema).parquet(table_path(store, ANOMALY_LOG))
     writer = (source.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)

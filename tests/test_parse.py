@@ -16,7 +16,7 @@ def raw(spark, values, topic="raw_events"):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def msg(time='"2026-01-11T23:09:52.214823Z"', service='"checkout"', latency="12", status="200", extra=""):
+def msg(time='"2026-03-05T07:21:40.118204Z"', service='"checkout"', latency="12", status="200", extra=""):
     parts = []
     if time is not None:
         parts.append(f'"event_time": {time}')
@@ -35,13 +35,13 @@ def by_offset(df):
 
 
 def test_time_forms(spark):
-    values = [msg(), msg(time='"2026-01-11T23:09:52.214823+00:00Z"'), msg(time='"2026-01-11T23:09:52Z"'),
-              msg(time='"2026-01-11T23:09:52.2+05:30"'), msg(time='"2026-01-11 23:09:52Z"'), msg(time="null"),
-              msg(time="17"), msg(time=None), msg(time='"2026-02-30T00:00:00Z"'), msg(time='"2026-01-11T23:09:52.1234567Z"')]
+    values = [msg(), msg(time='"2026-03-05T07:21:40.118204+00:00Z"'), msg(time='"2026-03-05T07:21:40Z"'),
+              msg(time='"2026-03-05T07:21:40.2+05:30"'), msg(time='"2026-03-05 07:21:40Z"'), msg(time="null"),
+              msg(time="17"), msg(time=None), msg(time='"2026-02-30T00:00:00Z"'), msg(time='"2026-03-05T07:21:40.1234567Z"')]
     ok = by_offset(parse_events(raw(spark, values)))
-    assert ok[0]["event_time"] == datetime(2026, 1, 11, 23, 9, 52, 214823)
-    assert ok[2]["event_time"] == datetime(2026, 1, 11, 23, 9, 52)
-    assert ok[3]["event_time"] == datetime(2026, 1, 11, 17, 39, 52, 200000)
+    assert ok[0]["event_time"] == datetime(2026, 3, 5, 7, 21, 40, 118204)
+    assert ok[2]["event_time"] == datetime(2026, 3, 5, 7, 21, 40)
+    assert ok[3]["event_time"] == datetime(2026, 3, 5, 1, 51, 40, 200000)
     assert set(ok) == {0, 2, 3}
     bad = by_offset(reject_events(raw(spark, values)))
     assert {k: r["reason"] for k, r in bad.items()} == {k: "bad_time" for k in (1, 4, 5, 6, 7, 8, 9)}
@@ -79,13 +79,13 @@ def test_copies_count_once_and_other_topics_ignored(spark):
 
 
 def test_key_names_are_exact(spark):
-    values = ['{"Event_Time": "2026-01-11T23:09:52Z", "service": "a"}', '{"event_time": "2026-01-11T23:09:52Z", "Service": "a"}']
+    values = ['{"Event_Time": "2026-03-05T07:21:40Z", "service": "a"}', '{"event_time": "2026-03-05T07:21:40Z", "Service": "a"}']
     bad = {k: r["reason"] for k, r in by_offset(reject_events(raw(spark, values))).items()}
     assert bad == {0: "bad_time", 1: "no_service"}
 
 
 def test_publish_round_trip(spark):
-    values = [msg(), msg(latency=None), msg(service='"caf\\u00e9 \\"x\\""'), msg(time='"2026-01-11T23:09:52.2+05:30"')]
+    values = [msg(), msg(latency=None), msg(service='"caf\\u00e9 \\"x\\""'), msg(time='"2026-03-05T07:21:40.2+05:30"')]
     events = parse_events(raw(spark, values))
     messages = to_messages(events).collect()
     back = spark.createDataFrame([(r["kafka_partition"], r["kafka_offset"], "raw_events", T0, r["value"]) for r in messages],
@@ -94,3 +94,17 @@ def test_publish_round_trip(spark):
     assert sorted(parse_events(back).select(*cols).collect()) == sorted(events.select(*cols).collect())
     assert all('"latency_ms":' in r["value"] for r in messages)
     assert messages[0]["value"].startswith('{"event_time":"')
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    # Made-up malformed messages: each is almost JSON.
+    good = msg()
+    broken = [good.replace('"service"', "'service'"), good + good, good + " junk }", good + "," + good, "[" + good + "]",
+              msg(latency="NaN"), good[:-1], "", "{}}"]
+    rejected = by_offset(reject_events(raw(spark, [*broken, msg(time='"2026-03-05T07:21:40Z\\n"')])))
+    assert {k: r["reason"] for k, r in rejected.items()} == {k: "not_json" for k in range(9)} | {9: "bad_time"}
+
+
+def test_a_repeated_key_in_a_nested_value_only_loses_that_value(spark):
+    row = by_offset(parse_events(raw(spark, [msg(latency='{"a": 1, "a": 2}'), msg() + " \n"])))
+    assert row[0]["latency_ms"] is None and row[1]["latency_ms"] == 12

@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemark.llm.text import slices
+from pulsemark.llm.text import map_texts, slices
 
 #: How the rank files expect a text to be split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,7 +67,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", keep: tuple[str, .
             ids = [ids_of(t, coder).astype("<u4").tobytes() if t else b"" for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(ids, pa.binary())], ["row", "ids"])
 
-    encoded = rows.mapInArrow(run, schema)
+    encoded = map_texts(rows, run, schema)
     return encoded.select(*[F.col("row")[c].alias(c) for c in keep if c != "ids"], "ids")
 
 
@@ -83,4 +83,4 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
                        for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], schema.names)
 
-    return encoded.drop("decoded").mapInArrow(run, schema)
+    return map_texts(encoded.drop("decoded"), run, schema)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemark.llm.text import slices, utf8
+from pulsemark.llm.text import map_texts, slices, utf8
 
 #: A term's share of all texts must lie in this band.
 LEAST, MOST = 1 / 1000, 1 / 10
@@ -78,10 +78,10 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = LEAST, most: flo
 
     Counts are exact: a first pass finds the candidates, a second counts them."""
     texts = docs.select(utf8(text).alias("text"))
-    candidates = [r.term for r in texts.mapInArrow(_common_terms(least), "term binary").distinct().toLocalIterator()]
+    candidates = [r.term for r in map_texts(texts, _common_terms(least), "term binary").distinct().toLocalIterator()]
     candidates = [bytes(c) for c in candidates]
     total = docs.count()
-    counted = texts.mapInArrow(_count_terms(candidates), "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counted = map_texts(texts, _count_terms(candidates), "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
     return sorted(bytes(r.term) for r in counted.filter(F.col("n").between(least * total, most * total)).collect())
 
 
@@ -127,7 +127,7 @@ def fingerprints(docs: DataFrame, terms: list[bytes], texts: dict[str, str]) ->
                     signed.append(pa.array([known[t] for t in column], pa.string()))
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *signed], [*kept, *texts])
 
-    return docs.select(*kept, *[utf8(column).alias(name) for name, column in texts.items()]).mapInArrow(run, schema)
+    return map_texts(docs.select(*kept, *[utf8(column).alias(name) for name, column in texts.items()]), run, schema)
 
 
 def likeness(a: str, b: str) -> Column:

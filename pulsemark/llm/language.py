@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemark.llm.text import buffer_of, slices, sums_between
+from pulsemark.llm.text import buffer_of, map_texts, slices, sums_between
 
 UNDETERMINED = "und"
 GRAM = 4
@@ -84,9 +84,9 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     rows = rows.filter("lang is not null and text is not null")
     sizes = rows.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("key", "text"), F.lit(1_000_003)) / 1_000_003
-    sample = (rows.join(sizes, "lang").filter(draw < docs_per_language / F.col("count"))
+    sample = (rows.join(F.broadcast(sizes), "lang").filter(draw < docs_per_language / F.col("count"))
               .select("lang", _padded("text").alias("text")))
-    counted = (sample.mapInArrow(_count_grams, "lang string, gram long, n long")
+    counted = (map_texts(sample, _count_grams, "lang string, gram long, n long")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     rates = counted.join(totals, "lang").select("lang", "gram", (F.col("n") / F.col("total")).alias("rate"))
@@ -148,4 +148,4 @@ def identify(docs: DataFrame, model: LanguageFilter, text: str = "text", keep: t
     rows = docs.select(F.struct(*keep).alias("row"), _padded(text).alias("text"),
                        F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return rows.mapInArrow(predict, schema)
+    return map_texts(rows, predict, schema)

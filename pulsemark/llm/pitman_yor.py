@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemark.llm.text import slices, utf8
+from pulsemark.llm.text import map_texts, slices, utf8
 from pulsemark.session import run_folder
 
 SHARE = 1 / 1000
@@ -86,7 +86,7 @@ def tokenize(docs: DataFrame, training: Column, text: str = "text", key: str = "
     schema = (f"chunk long, keys array<{kind}>, training array<boolean>, sizes binary, tokens binary, "
               "words array<long>, counts array<long>")
     path = f"{run_folder(docs.sparkSession, 'chunks')}/table"
-    rows.mapInArrow(_chunks, schema).write.parquet(path)
+    map_texts(rows, _chunks, schema).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pulsemark.llm.text import slices
+from pulsemark.llm.text import map_texts, slices
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 BASE_KINDS = KINDS[:4]
@@ -245,7 +245,7 @@ def find_private(docs: DataFrame, field: Field, text: str = "text", key: str = "
                 [key, "base_spans", "spans"])
 
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, base_spans string, spans string"
-    return docs.select(key, docs[text].alias("text")).mapInArrow(run, schema)
+    return map_texts(docs.select(key, docs[text].alias("text")), run, schema)
 
 
 def mask(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
@@ -271,4 +271,4 @@ def mask(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
             at = batch.schema.get_field_index(text)
             yield batch.set_column(at, batch.schema.field(at), pa.array(done, batch.schema.field(at).type))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)

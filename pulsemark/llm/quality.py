@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemark.llm.text import buffer_of, slices, sums_between, utf8
+from pulsemark.llm.text import buffer_of, map_texts, slices, sums_between, utf8
 
 #: Words in a window that must not recur.
 WINDOW = 8
@@ -96,7 +96,7 @@ def rule_statistics(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, " + ", ".join(f"{c} long" for c in COUNTS)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return docs.select(key, utf8(text).alias("text")).mapInArrow(run, schema).withColumn("base_failed", failed)
+    return map_texts(docs.select(key, utf8(text).alias("text")), run, schema).withColumn("base_failed", failed)
 
 
 def shares(counts: np.ndarray) -> np.ndarray:

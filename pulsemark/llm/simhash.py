@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemark.llm.components import smallest_reachable
-from pulsemark.llm.text import slices, utf8
+from pulsemark.llm.text import map_texts, slices, utf8
 
 SEED = 42
 MAX_BITS = 4
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, text: str = "text", key: str = "doc_id", shing
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(found.view(np.int64))], [key, "fp"])
 
     rows = docs.select(key, utf8(text).alias("text"))
-    return rows.mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, fp long")
+    return map_texts(rows, run, f"`{key}` {docs.schema[key].dataType.simpleString()}, fp long")
 
 
 def grid_points(fp: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

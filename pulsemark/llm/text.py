@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: A word, as a Java regular expression; the same runs that bytes.split() returns.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,6 +30,14 @@ def fold(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(0))
 
 
+def map_texts(rows: DataFrame, run: Callable, schema: StructType | str, batch_rows: int = 1000) -> DataFrame:
+    """`rows.mapInArrow(run, schema)` with batches small enough for rows that
+    hold texts: Spark keeps a whole batch in memory on both sides.  The batch
+    size is a setting of the session and stays as set here."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    return rows.mapInArrow(run, schema)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each slice holds about `size` bytes of `column`.
 

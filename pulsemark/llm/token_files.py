@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulsemark.llm.text import slices, utf8
+from pulsemark.llm.text import map_texts, slices, utf8
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
@@ -165,8 +165,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
     A null text is empty and consists of its end id.  Repeated rows are
     written as often as they come.  Other columns are left out."""
     rows = docs.select(F.col(key).cast("long").alias("key"), utf8(text).alias("text"))
-    (rows.repartitionByRange("key").sortWithinPartitions("key", "text")
-     .mapInArrow(_frames(definition, end_id, level), "frame binary").select(F.col("frame").cast("string"))
+    rows = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
+    (map_texts(rows, _frames(definition, end_id, level), "frame binary").select(F.col("frame").cast("string"))
      .write.mode("errorifexists").option("lineSep", SEPARATOR.decode("ascii")).text(path))
 
 

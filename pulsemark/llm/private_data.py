@@ -21,6 +21,8 @@ from pulsemark.llm.text import map_texts, slices
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 BASE_KINDS = KINDS[:4]
+#: Words that are decoded at once, padding included; a longer run of words comes alone.
+BATCH_WORDS = 8192
 Span = tuple[int, int, int]  # start, kind's place in KINDS, end
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -213,9 +215,11 @@ def added_spans(texts: list[str], base: list[list[Span]], field: Field) -> list[
     Numbers without a card's check digit are no cards, whatever their shape."""
     found: list[list[Span]] = [[] for _ in texts]
     todo = [(i, run) for i, text in enumerate(texts) for run in windows(text)]
-    todo.sort(key=lambda x: len(x[1]))
-    for at in range(0, len(todo), 512):
-        part = todo[at: at + 512]
+    todo.sort(key=lambda x: -len(x[1]))
+    at = 0
+    while at < len(todo):
+        part = todo[at: at + max(1, BATCH_WORDS // len(todo[at][1]))]
+        at += len(part)
         for (i, run), states in zip(part, field.decode([[w[0] for w in run] for _, run in part])):
             for start, kind, end in spans_of(run, states):
                 valid = KINDS[kind] != "card" or luhn("".join(DIGIT.findall(texts[i], start, end)))

@@ -8,6 +8,7 @@ never raised.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,51 +56,34 @@ def quality_report_literal(metrics: DataFrame, as_of: int | None, look_back: tim
                        F.count_if(outlier | recent).alias("outlier_count"))
 
 
-def _not_null_rule(df: DataFrame, required: list[str]) -> Column:
-    cond = F.lit(False)
-    for c in required:
-        cond = cond | F.col(c).isNull()
-    return F.count_if(cond)
-
-
-def _duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key occurs more than once: sum of counts of repeated keys
-    (one aggregate with map-side combining)."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("v")))
-
-
-def _rule_rows(table: str, pairs: list[tuple[str, DataFrame]]) -> DataFrame:
-    out = None
-    for rule, one in pairs:
-        row = one.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                         F.col("v").cast("bigint").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out
+def _row_rules(table: str, df: DataFrame, required: list[str]) -> DataFrame:
+    """Rows without a required value and rows whose id recurs, from one
+    aggregate by id."""
+    missing = F.greatest(*[F.col(c).isNull() for c in required])
+    by_id = df.groupBy("id").agg(F.count("*").alias("n"), F.count_if(missing).alias("missing"))
+    repeated = F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.col("n"))
+    rules = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                               F.coalesce(F.sum(rows), F.lit(0)).alias("violations"))
+                      for rule, rows in (("not_null", F.col("missing")), ("duplicate_id", repeated))])
+    return by_id.agg(rules.alias("rules")).select(F.inline("rules"))
 
 
 def constraint_check(metrics: DataFrame, anomalies: DataFrame, summaries: DataFrame) -> DataFrame:
     """Breaches of the declared constraints the parquet files cannot enforce:
     not-null columns, unique ids, the unique metric key (rows with a
     service) and the summary -> anomaly reference."""
-    rows = []
-    for name, df, required in (("metric_history", metrics, METRIC_REQUIRED),
-                               ("anomaly_log", anomalies, ANOMALY_REQUIRED),
-                               ("summary_log", summaries, SUMMARY_REQUIRED)):
-        pairs = [("not_null", df.agg(_not_null_rule(df, required).alias("v"))),
-                 ("duplicate_id", _duplicate_rows(df.filter(F.col("id").isNotNull()), ["id"]))]
-        if name == "metric_history":
-            pairs.append(("duplicate_key", _duplicate_rows(df.filter(F.col("service").isNotNull()),
-                                                           ["window_start", "service"])))
-        if name == "summary_log":
-            known = anomalies.select(F.col("id").alias("anomaly_id")).filter(F.col("anomaly_id").isNotNull())
-            orphans = df.join(known, "anomaly_id", "left_anti")
-            pairs.append(("orphan", orphans.agg(F.count(F.lit(1)).alias("v"))))
-        rows.append(_rule_rows(name, pairs))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    rule = lambda table, name, rows: rows.select(
+        F.lit(table).alias("table_name"), F.lit(name).alias("rule"), F.coalesce("v", F.lit(0)).alias("violations"))
+    keys = metrics.filter(F.col("service").isNotNull()).groupBy("window_start", "service").agg(F.count("*").alias("n"))
+    known = anomalies.select(F.col("id").alias("anomaly_id")).filter(F.col("anomaly_id").isNotNull())
+    parts = [
+        _row_rules("metric_history", metrics, METRIC_REQUIRED),
+        rule("metric_history", "duplicate_key", keys.filter("n > 1").agg(F.sum("n").alias("v"))),
+        _row_rules("anomaly_log", anomalies, ANOMALY_REQUIRED),
+        _row_rules("summary_log", summaries, SUMMARY_REQUIRED),
+        rule("summary_log", "orphan", summaries.join(known, "anomaly_id", "left_anti").agg(F.count("*").alias("v"))),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def table_counts(metrics: DataFrame, anomalies: DataFrame, summaries: DataFrame) -> DataFrame:

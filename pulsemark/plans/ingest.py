@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulsemark.config import TELEMETRY_TOPIC
 from pulsemark.operators import late, metrics, parse, publish
 from pulsemark.plans.common import created_at_col, open_store, seeded_store
-from pulsemark.session import run_folder
+from pulsemark.session import checkpoint_dir, run_folder
 from pulsemark.sources import store as S
 from pulsemark.sources.tables import METRIC_HISTORY
 
@@ -56,6 +56,9 @@ def late_event_audit(spark: SparkSession, folder: str, topic: str = TELEMETRY_TO
     the greatest arrival delay."""
     events = parse.parse_events(open_store(spark, folder).raw_messages, topic, keep_broker_time=True,
                                 columns=["kafka_partition", "kafka_offset", "event_time", "service"])
+    # The audit reads the events three times; decoding them is the costly part.
+    checkpoint_dir(spark)
+    events = events.checkpoint()
     return late.late_event_audit(events, delay)
 
 

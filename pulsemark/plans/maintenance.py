@@ -91,7 +91,7 @@ def _retained(spark: SparkSession, folder: str, name: str, as_of: datetime | int
     at = _metric_as_of(open_store(spark, folder), as_of) or 0
     target = seeded_store(spark, folder, STORED_TABLES if name == ANOMALY_LOG else (name,), store, "retain")
     metrics, anomalies, summaries = _survivors(Store(spark, target), at, keep)
-    S.replace_rows(spark, target, name, {METRIC_HISTORY: metrics, ANOMALY_LOG: anomalies, SUMMARY_LOG: summaries}[name]())
+    S.keep_rows(spark, target, name, {METRIC_HISTORY: metrics, ANOMALY_LOG: anomalies, SUMMARY_LOG: summaries}[name]())
     return S.read(spark, target, name)
 
 
@@ -124,10 +124,10 @@ def expire(spark: SparkSession, store: str, at: int, keep: timedelta = RT.RETENT
     st = Store(spark, store)
     before = _counts(st)
     summaries = RT.retain_summaries(st.summary_log, at, keep)
-    S.replace_rows(spark, store, SUMMARY_LOG, summaries)
+    S.keep_rows(spark, store, SUMMARY_LOG, summaries)
     st = Store(spark, store)
-    S.replace_rows(spark, store, ANOMALY_LOG, RT.retain_anomalies(st.anomaly_log, st.summary_log, at, keep))
-    S.replace_rows(spark, store, METRIC_HISTORY, RT.retain_metrics(st.metric_history, at, keep))
+    S.keep_rows(spark, store, ANOMALY_LOG, RT.retain_anomalies(st.anomaly_log, st.summary_log, at, keep))
+    S.keep_rows(spark, store, METRIC_HISTORY, RT.retain_metrics(st.metric_history, at, keep))
     after = _counts(Store(spark, store))
     return {name: (before[name], after[name]) for name in STORED_TABLES}
 

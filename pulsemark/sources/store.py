@@ -8,8 +8,7 @@ rewritten partition by partition:
 * an upsert rewrites only the days its new rows touch, with dynamic
   partition overwrite (one writer per table);
 * appends add files;
-* retention writes the surviving rows back over the table after cutting the
-  lineage with a reliable checkpoint.
+* retention and corrections rewrite only the days in which rows change.
 
 The merge itself is a pure DataFrame function (pulsemark.operators.merge),
 so a table format with MERGE INTO can replace this module.
@@ -76,19 +75,40 @@ def upsert_metrics(spark: SparkSession, folder: str, new: DataFrame, created_at:
     path = table_path(folder, METRIC_HISTORY)
     old = read(spark, folder, METRIC_HISTORY, with_day=True).filter(F.col(PARTITION_COLUMN).isin(days))
     merged = merge_metrics(old.drop(PARTITION_COLUMN), new, created_at)
-    # The rewritten days are read by this same job; materialize them first so
-    # the overwrite never races its own input.
-    merged = merged.checkpoint(eager=True)
-    (_with_day(METRIC_HISTORY, merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(path))
+    rewrite_days(spark, folder, METRIC_HISTORY, merged, days)
     return len(days)
 
 
-def replace_rows(spark: SparkSession, folder: str, name: str, survivors: DataFrame) -> None:
-    """Rewrite stored table `name` with exactly `survivors` (used by retention).
+def days_of(name: str, rows: DataFrame) -> list:
+    """The days of a stored table that `rows` lie in."""
+    return [r[0] for r in _with_day(name, rows).select(PARTITION_COLUMN).distinct().collect()]
 
-    The survivors are checkpointed first; then the whole table is
-    overwritten, so days that lost every row disappear too."""
-    kept = survivors.checkpoint(eager=True)
-    (_with_day(name, kept).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(PARTITION_COLUMN).parquet(table_path(folder, name)))
+
+def rewrite_days(spark: SparkSession, folder: str, name: str, rows: DataFrame, days: list) -> None:
+    """Make those of `rows` that lie in `days` the whole content of these days;
+    other days stay untouched.
+
+    The rows may be read from the same days: they are checkpointed first, so
+    that the overwrite never races its own input."""
+    if not days:
+        return
+    day = F.col(PARTITION_COLUMN)
+    wanted = day.isin([d for d in days if d is not None])
+    kept = _with_day(name, rows).filter(wanted | day.isNull() if None in days else wanted).checkpoint(eager=True)
+    path = table_path(folder, name)
+    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION_COLUMN).parquet(path))
+    filled = {r[0] for r in kept.select(PARTITION_COLUMN).distinct().collect()}
+    for emptied in set(days) - filled:
+        (spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite")
+         .parquet(f"{path}/{PARTITION_COLUMN}={emptied or '__HIVE_DEFAULT_PARTITION__'}"))
+
+
+def keep_rows(spark: SparkSession, folder: str, name: str, survivors: DataFrame) -> None:
+    """Reduce a stored table to `survivors`, some of its rows, rewriting only the
+    days that lose any."""
+    before = read(spark, folder, name, with_day=True).groupBy(PARTITION_COLUMN).agg(F.count("*").alias("before"))
+    after = _with_day(name, survivors).groupBy(F.col(PARTITION_COLUMN).alias("kept_day")).agg(F.count("*").alias("after"))
+    same = F.col(PARTITION_COLUMN).eqNullSafe(F.col("kept_day"))
+    lost = before.join(after, same, "left").filter(F.col("before") > F.coalesce("after", F.lit(0)))
+    rewrite_days(spark, folder, name, survivors, [r[0] for r in lost.select(PARTITION_COLUMN).collect()])

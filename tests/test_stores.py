@@ -33,7 +33,7 @@ def test_rescoring_twice_adds_nothing_and_recurring_anomalies_get_new_ids(spark,
     detection.new_anomalies(spark, sf001, store=store)
     assert ids(spark, store, ANOMALY_LOG) == once
     closed = S.read(spark, store, ANOMALY_LOG).withColumn("resolved", F.lit(True))
-    S.replace_rows(spark, store, ANOMALY_LOG, closed)
+    S.rewrite_days(spark, store, ANOMALY_LOG, closed, S.days_of(ANOMALY_LOG, closed))
     assert detection.new_anomalies(spark, sf001, store=store).count() > 0
     again = ids(spark, store, ANOMALY_LOG)
     assert again[0] == again[1] > once[0]
@@ -53,8 +53,8 @@ def test_jobs_create_missing_tables(spark, sf001):
 
 def test_retention_can_empty_every_table(spark, store):
     far = datetime(2030, 1, 1)
-    S.replace_rows(spark, store, ANOMALY_LOG, S.read(spark, store, ANOMALY_LOG).withColumn("resolved", F.lit(True))
-                   .withColumn("resolved_at", F.col("detected_at")))
+    closed = S.read(spark, store, ANOMALY_LOG).withColumn("resolved", F.lit(True)).withColumn("resolved_at", F.col("detected_at"))
+    S.rewrite_days(spark, store, ANOMALY_LOG, closed, S.days_of(ANOMALY_LOG, closed))
     first = {r.table_name: r.rows_after for r in maintenance.retention_cleanup(spark, store, as_of=far, store=store).collect()}
     assert set(first.values()) == {0}
     second = maintenance.retention_cleanup(spark, store, as_of=far, store=store).collect()

@@ -25,6 +25,8 @@ from pulsemark.config import TELEMETRY_TOPIC
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
 
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
+# A known producer fault: a Z after a numeric zone.
+DOUBLED_ZONE = r"([+-]\d{2}:\d{2})Z\z"
 # A JSON text whose first non-blank character is `{` is an object.
 OBJECT_START = r"^[ \t\n\r]*\{"
 
@@ -56,8 +58,9 @@ def flag_errors(status_code: Column) -> Column:
     return F.when(status_code >= 400, F.lit(1)).otherwise(F.lit(0))
 
 
-def decode(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC) -> DataFrame:
-    """Decode every record of `topic` (all topics when None).
+def decode(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC, repair_zone: bool = False) -> DataFrame:
+    """Decode every record of `topic` (all topics when None); with
+    `repair_zone`, times with a doubled zone are read without the extra Z.
 
     Returns the record columns plus the event fields and `reason`, which is
     NULL for accepted records.  Records are not de-duplicated here.
@@ -83,6 +86,8 @@ def decode(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC) -> DataFrame:
         _typed(j["status_code"], "BIGINT", "int").alias("status_code"),
     )
     time_text = F.col("time_text")
+    if repair_zone:
+        time_text = F.regexp_replace(time_text, DOUBLED_ZONE, "$1")
     timed = typed.select(
         *record, "is_object", "service", "endpoint", "latency_ms", "status_code",
         F.when(F.regexp_like(time_text, F.lit(EVENT_TIME_PATTERN)),
@@ -119,3 +124,9 @@ def reject_events(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC) -> DataFr
     return (decode(raw, topic).filter(F.col("reason").isNotNull())
             .select("kafka_partition", "kafka_offset", "broker_time", "value", "reason")
             .distinct())
+
+
+def recover_events(rejects: DataFrame) -> DataFrame:
+    """The events in refused records whose only fault is a doubled time zone."""
+    faulty = rejects.filter(F.col("reason") == "bad_time").drop("reason")
+    return decode(faulty, None, repair_zone=True).filter(F.col("reason").isNull()).select(*EVENT_COLUMNS).distinct()

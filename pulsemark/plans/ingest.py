@@ -13,7 +13,10 @@ from pulsemark.operators import late, metrics, parse, publish
 from pulsemark.plans.common import created_at_col, open_store, seeded_store
 from pulsemark.session import checkpoint_dir, run_folder
 from pulsemark.sources import store as S
-from pulsemark.sources.tables import METRIC_HISTORY
+from pulsemark.sources.tables import METRIC_HISTORY, table_path
+
+REJECTED = "rejected_messages"
+RECOVERED = "recovered_events"
 
 
 def parse_events(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOPIC) -> DataFrame:
@@ -91,8 +94,37 @@ def backfill_event_metrics(spark: SparkSession, folder: str, topic: str = TELEME
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")).checkpoint(eager=True)
     (decoded.filter(F.col("reason").isNotNull())
      .select("kafka_partition", "kafka_offset", "broker_time", "value", "reason").distinct()
-     .write.mode("overwrite").parquet(f"{target}/rejected_messages.parquet"))
+     .write.mode("overwrite").parquet(table_path(target, REJECTED)))
     events = decoded.filter(F.col("reason").isNull()).select(*parse.METRIC_EVENT_COLUMNS).distinct()
     fresh = metrics.window_metrics(events).checkpoint(eager=True)
     S.upsert_metrics(spark, target, fresh, created_at_col(as_of))
     return S.read(spark, target, METRIC_HISTORY)
+
+
+def recover_rejects(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOPIC,
+                    as_of: datetime | int | None = None, store: str | None = None) -> DataFrame:
+    """Recover quarantined records whose time has a doubled zone and merge them
+    into the stored metrics; returns the recovered events.
+
+    A touched window is computed from all its events: those accepted, those
+    recovered now and those recovered before, which the store keeps in a table
+    of their own.  The records leave the quarantine last, so a run that failed
+    can be repeated.  A store without a quarantine is backfilled first."""
+    target = seeded_store(spark, folder, (METRIC_HISTORY,), store, "recover")
+    quarantine, kept = table_path(target, REJECTED), table_path(target, RECOVERED)
+    if not S.exists(spark, quarantine):
+        backfill_event_metrics(spark, folder, topic, as_of, target)
+    rejects = spark.read.parquet(quarantine)
+    recovered = parse.recover_events(rejects).checkpoint()
+    if recovered.isEmpty():
+        return recovered
+    recovered.write.mode("append").parquet(kept)
+    minute = F.date_trunc("minute", "event_time").alias("minute")
+    accepted = parse.parse_events(open_store(spark, folder).raw_messages, topic, columns=parse.METRIC_EVENT_COLUMNS)
+    events = accepted.unionByName(spark.read.parquet(kept).select(*parse.METRIC_EVENT_COLUMNS).distinct())
+    touched = recovered.select("service", minute).distinct()
+    fresh = metrics.window_metrics(events.select("*", minute).join(touched, ["service", "minute"], "left_semi"))
+    S.upsert_metrics(spark, target, fresh.checkpoint(), created_at_col(as_of))
+    left = rejects.join(recovered, parse.RECORD_KEY, "left_anti").checkpoint()
+    left.write.mode("overwrite").parquet(quarantine)
+    return recovered

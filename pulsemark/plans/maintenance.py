@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from pulsemark.config import Maintenance
 from pulsemark.functions import time as T
+from pulsemark.operators import load as L
 from pulsemark.operators import quality as Q
 from pulsemark.operators import retention as RT
 from pulsemark.operators.stats import analyze_for_planner, column_stats
 from pulsemark.plans.common import micros, open_store, seeded_store
+from pulsemark.session import run_folder
 from pulsemark.sources import store as S
-from pulsemark.sources.tables import ANOMALY_LOG, METRIC_HISTORY, SCHEMAS, STORED_TABLES, SUMMARY_LOG, Store, table_path
+from pulsemark.sources.tables import ANOMALY_LOG, COLUMNS, METRIC_HISTORY, SCHEMAS, STORED_TABLES, SUMMARY_LOG, Store, table_path
 
 
 
@@ -186,3 +188,29 @@ def data_quality_run(spark: SparkSession, folder: str, as_of: datetime | int | N
            counts[SUMMARY_LOG][0] - counts[SUMMARY_LOG][1])
     return spark.createDataFrame([row], "null_count bigint, negative_count bigint, outlier_count bigint, "
                                         "metrics_deleted bigint, anomalies_deleted bigint, summaries_deleted bigint")
+
+
+def initialize_store(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Create the stored tables where missing and load the exports in `folder`
+    under the declared constraints; returns every exported row's outcome.
+
+    Rows that the store already has stay as they are, so a load can be repeated.
+    Refused rows go to the store's table of refused rows, as JSON."""
+    st = open_store(spark, folder)
+    target = seeded_store(spark, folder, STORED_TABLES, store or run_folder(spark, "initialize"), "initialize")
+    anomalies = L.check_anomalies(st.anomaly_log).checkpoint()
+    checked = {METRIC_HISTORY: L.check_metrics(st.metric_history).checkpoint(), ANOMALY_LOG: anomalies,
+               SUMMARY_LOG: L.check_summaries(st.summary_log, anomalies.filter(F.col("outcome") == L.LOADED)).checkpoint()}
+    outcomes = None
+    for name, rows in checked.items():
+        key = ["window_start", "service"] if name == METRIC_HISTORY else ["id"]
+        fresh = rows.filter(F.col("outcome") == L.LOADED).join(S.read(spark, target, name), key, "left_anti")
+        S.append(name, fresh.select(*COLUMNS[name]).checkpoint(), target)
+        told = rows.select(F.lit(name).alias("table_name"), "id", "outcome", F.to_json(F.struct(*COLUMNS[name])).alias("row"))
+        outcomes = told if outcomes is None else outcomes.unionByName(told)
+    refused = outcomes.filter(F.col("outcome").isin(L.MISSING, L.ORPHAN))
+    path = table_path(target, "refused_rows")
+    if S.exists(spark, path):
+        refused = refused.join(spark.read.parquet(path), ["table_name", "id"], "left_anti").checkpoint()
+    refused.select("table_name", "id", F.col("outcome").alias("reason"), "row").write.mode("append").parquet(path)
+    return outcomes.select("table_name", "id", "outcome")

@@ -47,6 +47,11 @@ def service_baseline(metrics: DataFrame, as_of: int, rules: Rules = Rules()) ->
     return rows.groupBy("service").agg(*[agg.alias(name) for name, agg in _baseline_exprs()])
 
 
+def _reach(rules: Rules) -> tuple[int, int]:
+    """How far back a rolling baseline begins and ends, in microseconds."""
+    return T._span_micros(rules.recent), T._span_micros(rules.baseline_span) - _MICROS_PER_MINUTE
+
+
 def rolling_baseline(metrics: DataFrame, rules: Rules = Rules(),
                      bucket: timedelta = timedelta(hours=1)) -> DataFrame:
     """For every metric row with a service, the baseline at its window's end.
@@ -63,9 +68,8 @@ def rolling_baseline(metrics: DataFrame, rules: Rules = Rules(),
     frames and are dropped afterwards.  With hour buckets and a 59-minute
     reach every row is copied at most once.
     """
-    reach = int(T._span_micros(rules.baseline_span)) - _MICROS_PER_MINUTE
-    near = int(T._span_micros(rules.recent))
-    size = int(T._span_micros(bucket))
+    near, reach = _reach(rules)
+    size = T._span_micros(bucket)
     if reach >= size:
         raise ValueError("bucket must be longer than the baseline reach")
     rows = (metrics.filter(F.col("service").isNotNull())
@@ -85,3 +89,20 @@ def rolling_baseline(metrics: DataFrame, rules: Rules = Rules(),
              .rangeBetween(-reach, -near))
     scored = spread.select("*", *[agg.over(frame).alias(name) for name, agg in _baseline_exprs()])
     return scored.filter(F.col("_copy._own")).drop("_t", "_copy")
+
+
+def affected_windows(windows: DataFrame, changed: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Those of `windows` (service, window_start) that are among the changed ones
+    or have one in their rolling baseline.
+
+    The join is on the service and a stretch of time as long as the baseline's
+    reach, so a window is only held against changes near it."""
+    near, reach = _reach(rules)
+    stretch = lambda at: F.floor(at / F.lit(reach))
+    at = F.unix_micros("window_start")
+    seen_by = changed.select(F.col("service").alias("_service"), at.alias("_changed")).select("*", F.explode(
+        F.array(stretch(F.col("_changed")), stretch(F.col("_changed")) + 1)).alias("_near"))
+    age = F.col("_at") - F.col("_changed")
+    return windows.withColumn("_at", at).join(
+        seen_by, (F.col("service") == F.col("_service")) & (stretch(F.col("_at")) == F.col("_near"))
+        & ((age == 0) | age.between(near, reach)), "left_semi").drop("_at")

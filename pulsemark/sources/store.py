@@ -18,14 +18,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import DateType, StructField, StructType
 
 from pulsemark.operators.merge import merge_metrics
-from pulsemark.sources.tables import ANOMALY_LOG, COLUMNS, METRIC_HISTORY, SCHEMAS, SUMMARY_LOG, table_path
+from pulsemark.sources.tables import ANOMALY_LOG, COLUMNS, LIVE_ANOMALIES, METRIC_HISTORY, SCHEMAS, SUMMARY_LOG, table_path
 
 PARTITION_COLUMN = "day"
-PARTITION_SOURCE = {METRIC_HISTORY: "window_start", ANOMALY_LOG: "window_start", SUMMARY_LOG: "created_at"}
+PARTITION_SOURCE = {METRIC_HISTORY: "window_start", ANOMALY_LOG: "window_start", SUMMARY_LOG: "created_at",
+                    LIVE_ANOMALIES: "window_start"}
 
 
 def _with_day(name: str, df: DataFrame) -> DataFrame:
@@ -72,7 +72,6 @@ def upsert_metrics(spark: SparkSession, folder: str, new: DataFrame, created_at:
     days = [r[0] for r in new.select(F.to_date("window_start").alias("d")).distinct().collect()]
     if not days:
         return 0
-    path = table_path(folder, METRIC_HISTORY)
     old = read(spark, folder, METRIC_HISTORY, with_day=True).filter(F.col(PARTITION_COLUMN).isin(days))
     merged = merge_metrics(old.drop(PARTITION_COLUMN), new, created_at)
     rewrite_days(spark, folder, METRIC_HISTORY, merged, days)

@@ -18,6 +18,8 @@ METRIC_HISTORY = "metric_history"
 ANOMALY_LOG = "anomaly_log"
 SUMMARY_LOG = "summary_log"
 MODEL_REPLIES = "model_replies"
+#: Anomalies of a stream that corrects them as events arrive.
+LIVE_ANOMALIES = "live_anomalies"
 
 STORED_TABLES = (METRIC_HISTORY, ANOMALY_LOG, SUMMARY_LOG)
 
@@ -36,8 +38,9 @@ SUMMARY_COLUMNS = [
     "summary", "possible_causes", "affected_metrics", "llm_model",
 ]
 
-SCHEMAS = {METRIC_HISTORY: METRIC, ANOMALY_LOG: ANOMALY, SUMMARY_LOG: SUMMARY}
-COLUMNS = {METRIC_HISTORY: METRIC_COLUMNS, ANOMALY_LOG: ANOMALY_COLUMNS, SUMMARY_LOG: SUMMARY_COLUMNS}
+SCHEMAS = {METRIC_HISTORY: METRIC, ANOMALY_LOG: ANOMALY, SUMMARY_LOG: SUMMARY, LIVE_ANOMALIES: ANOMALY}
+COLUMNS = {METRIC_HISTORY: METRIC_COLUMNS, ANOMALY_LOG: ANOMALY_COLUMNS, SUMMARY_LOG: SUMMARY_COLUMNS,
+           LIVE_ANOMALIES: ANOMALY_COLUMNS}
 
 
 def table_path(folder: str, name: str) -> str:

@@ -12,18 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from pulsemark.config import NarrationSettings
 from pulsemark.functions import time as T
 from pulsemark.operators import narrate as N
-from pyspark.sql.types import DateType, StructField, StructType
-
 from pulsemark.schemas import ANOMALY
 from pulsemark.sources import store as S
-from pulsemark.sources.tables import METRIC_HISTORY, SUMMARY_LOG, table_path, ANOMALY_LOG
-
+from pulsemark.sources.tables import ANOMALY_LOG, METRIC_HISTORY, SUMMARY_LOG, table_path
 
 #: Ids of the anomalies that the stream has narrated, kept apart from the tables that retention shortens.
 NARRATED = "narrated_anomalies"

@@ -11,7 +11,7 @@ from pulsemark.session import run_folder
 from pulsemark.sources import store as S
 from pulsemark.sources.tables import LIVE_ANOMALIES, METRIC_HISTORY
 from pulsemark.streaming.correct import start_corrections
-from pulsemark.streaming.ingest import start_ingest
+from pulsemark.streaming.ingest import read_landing, read_quarantine, start_ingest, start_quarantine
 
 T0 = datetime(2026, 3, 2, 0, 0)
 
@@ -91,3 +91,14 @@ def test_late_events_withdraw_and_add_anomalies(spark):
     assert run("first") == {(T0, "error_surge")}
     assert run("first") == run("second") == {(T0, "error_surge")}
     assert stored(spark, store) == {T0: 52, T0 + timedelta(minutes=10): 10}
+
+
+def test_late_refused_records_are_quarantined_once(spark):
+    base = tempfile.mkdtemp(prefix="pulsemark-stream-")
+    landing, store = f"{base}/landing", f"{base}/store"
+    # Made-up records that can't be parsed; the second lags hours behind the first and lands twice.
+    for offset, hour in ((1, 9), (2, 1), (2, 1)):
+        row = (0, offset, "raw_events", T0 + timedelta(hours=hour), "not json")
+        spark.createDataFrame([row], RAW_MESSAGE).coalesce(1).write.mode("append").parquet(landing)
+        start_quarantine(read_landing(spark, landing), store, f"{base}/ckpt", available_now=True).awaitTermination()
+    assert sorted(r.kafka_offset for r in read_quarantine(spark, store).collect()) == [1, 2]

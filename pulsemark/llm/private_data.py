@@ -4,7 +4,7 @@ The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers in their standard forms.  A linear-chain conditional random field over
 the shapes of words finds what they miss: other ways of writing the same, and
 credentials.  It is trained from a small labelled table and run only around
-words with a digit or an @, as no other word can start or carry such data.
+words with a digit, an @, an = or one of the words that announce such data.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ DIGIT = re.compile(r"[0-9]")
 SPACES = "\x20\t\n\v\f\r"
 SPACE = re.compile(r"[\x20\x09-\x0D]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: What announces an address or a credential that may be all letters.
+CUE = re.compile(r"\(at\)|password|token|secret|key|akia", re.IGNORECASE)
+MARK = re.compile(rf"[0-9@=]|{CUE.pattern}", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -83,7 +86,7 @@ def features(words: list[str]) -> list[list[str]]:
     digits = [len(DIGIT.findall(w[:64])) for w in words]
     return [[f"shape={s}", f"size={min(len(w), 40).bit_length()}", f"digits={min(d, 24)}", f"@={'@' in w}", f"=={'=' in w}",
              f"mixed={sum(map(shape(w[:64]).count, 'Aa9')) > 6}", f"before={sides[i]}", f"after={sides[i + 2]}",
-             f"cue={words[i - 1].lower()[:12] if i else ''}"]
+             f"cue={words[i - 1].lower()[:12] if i else ''}", f"names={m[0].lower() if (m := CUE.search(w[:64])) else ''}"]
             for i, (w, s, d) in enumerate(zip(words, shapes, digits))]
 
 
@@ -163,9 +166,9 @@ def train(examples: list[tuple[list[str], list[str]]], steps: int = 80, rate: fl
 
 
 def windows(text: str, reach: int = 2) -> Iterator[list[re.Match]]:
-    """Runs of words around those with a digit or an @, with `reach` words on either side."""
-    marks, end, run = re.compile(r"[0-9@]"), -1, []
-    for mark in marks.finditer(text):
+    """Runs of words around those with a mark of personal data, with `reach` words on either side."""
+    end, run = -1, []
+    for mark in MARK.finditer(text):
         if mark.start() < end:
             continue
         start = mark.start()

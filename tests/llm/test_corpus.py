@@ -171,6 +171,18 @@ def test_field_is_right_on_unseen_examples(field):
     assert np.mean(right) > 0.97
 
 
+@pytest.mark.parametrize("data, kind", [
+    # Made-up addresses and credentials.
+    ("jane.doe (at) mail.example", "email"), ("password=correcthorsebattery", "secret"), ("api_key=qwhgfjdkslapeirutyvbncmx", "secret"),
+    ("secret: fbcadefbacdefabcdefabcde", "secret"), ('token = "abcdefabcdefabcdefabcdefabcdefab"', "secret")])
+def test_data_without_digits_is_found(spark, field, data, kind):
+    text = f"please write to us soon {data} and wait for the answer"
+    found = private_data.find_private(spark.createDataFrame([(1, text)], "doc_id long, text string"), field).first()
+    assert [s.split(":")[0] for s in found.spans.split(",")] == [kind]
+    start, end = map(int, found.spans.split(":")[1:])
+    assert start <= text.index(data) + 1 and text[start:end].strip('"') in (data, data.strip('"'))
+
+
 def test_private_data_in_tables(docs, empty, field):
     found = by_id(private_data.find_private(docs, field))
     assert found[34].base_spans == "email:9:31,phone:35:52" and found[10].spans == ""

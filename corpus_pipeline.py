@@ -19,9 +19,9 @@ from pulsemark.session import checkpoint_dir, run_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose language can't be told: those without letters, and those
-    without any n-gram of a known language.  `lang` becomes the language found."""
+    that fit no known language.  `lang` becomes the language found."""
     found = language.identify(docs, language.train(docs), keep=tuple(docs.columns))
-    known = found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") > 0))
+    known = found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("fit") >= language.LEAST_FIT))
     return known.select(*[F.col("lang_pred" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 

@@ -4,7 +4,8 @@ Every slot of the filter holds one bit per language.  The slots that an
 n-gram hashes to, combined with AND, are the set of languages whose filter
 contains it, so two look-ups answer for all languages at once.  A text's
 votes per language are the popcounts of these sets over its n-grams, less
-those expected from false positives.
+those expected from false positives.  N-grams without a letter tell nothing
+and are left out.
 
 Training counts n-grams over a bounded random sample of labelled texts; an
 n-gram enters a language's filter when it is not rare there and is at least
@@ -25,6 +26,11 @@ from pulsemark.llm.text import buffer_of, map_texts, slices, sums_between
 
 UNDETERMINED = "und"
 GRAM = 4
+#: The n-gram without a letter.
+BLANK = 0x20202020
+#: Least share of a text's n-grams that its language knows.  Held-out texts had 0.76 or more in their language,
+#: and single texts in five other languages 0.14 or less.
+LEAST_FIT = 0.4
 HASHES = (0x9E3779B1, 0x85EBCA77)
 
 #: Each byte as n-grams see it: a-z for A-Z, letters and non-ASCII bytes as they are, a space for the rest.
@@ -63,7 +69,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = grams(raw)
         langs = np.array(batch.column("lang").to_pylist(), dtype=object)
         row = np.repeat(np.arange(len(langs)), np.diff(offsets))[: len(codes)]
-        inside = np.arange(len(codes)) + GRAM <= offsets[1:][row]
+        inside = (np.arange(len(codes)) + GRAM <= offsets[1:][row]) & (codes != BLANK)
         for lang in sorted(set(langs)):
             found, counts = np.unique(codes[inside & (langs == lang)[row]], return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -106,17 +112,22 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     return LanguageFilter(languages, slots, rate, languages.index(usual[0].lang) if usual else -1)
 
 
+def lettered_grams(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's number of n-grams with a letter, and where its n-grams start and stop."""
+    starts = np.minimum(offsets[:-1], len(codes))
+    stops = np.clip(offsets[1:] - GRAM + 1, starts, len(codes))
+    return sums_between(codes != BLANK, starts, stops), starts, stops
+
+
 def votes(model: LanguageFilter, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per row and language, its n-grams that the language's filter contains,
     corrected for false positives."""
     codes = grams(raw)
-    starts = np.minimum(offsets[:-1], len(codes))
-    stops = np.clip(offsets[1:] - GRAM + 1, starts, len(codes))
-    n = stops - starts
+    n, starts, stops = lettered_grams(codes, offsets)
     out = np.zeros((len(starts), len(model.languages)))
     at = places(codes, int(model.slots.shape[1]).bit_length() - 1)
     for word, slots in enumerate(model.slots):
-        found = slots[at[0]] & slots[at[1]]
+        found = np.where(codes != BLANK, slots[at[0]] & slots[at[1]], np.uint64(0))
         for i in range(word * 64, min(len(model.languages), word * 64 + 64)):
             hits = sums_between((found >> np.uint64(i % 64)).astype(np.uint8) & 1, starts, stops)
             out[:, i] = np.maximum(0, (hits - n * model.false_positives[i]) / max(1e-9, 1 - model.false_positives[i]))
@@ -124,9 +135,10 @@ def votes(model: LanguageFilter, raw: np.ndarray, offsets: np.ndarray) -> np.nda
 
 
 def identify(docs: DataFrame, model: LanguageFilter, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """lang_pred and score for every row of `docs`, beside `row`, which holds the columns in `keep`.
+    """lang_pred, score and fit for every row of `docs`, beside `row`, which holds the columns in `keep`.
 
-    score is the winner's share of all votes.  A null text, or one without a
+    score is the winner's share of all votes, and fit its votes as a share of
+    the text's n-grams: low when no known language fits.  A null text, or one without a
     letter, is `und` with score 0, and so is everything when the model knows
     no language; a text without a known n-gram gets the usual language with
     score 0.  Ties go to the first language in code-point order."""
@@ -136,16 +148,18 @@ def identify(docs: DataFrame, model: LanguageFilter, text: str = "text", keep: t
             raw, offsets = buffer_of(batch.column("text"))
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
             names, score = np.full(len(lettered), UNDETERMINED, object), np.zeros(len(lettered))
+            fit = np.zeros(len(lettered))
             if model.languages:
                 found = votes(model, raw, offsets)
                 total = found.sum(axis=1)
                 best = np.where(total > 0, found.argmax(axis=1), model.usual)
                 names[lettered] = np.array(model.languages, object)[best[lettered]]
                 score = np.where(lettered & (total > 0), found.max(axis=1) / np.maximum(total, 1e-9), 0.0)
+                fit = np.where(lettered, found.max(axis=1) / np.maximum(lettered_grams(grams(raw), offsets)[0], 1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(names, pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
+                [batch.column("row"), pa.array(names, pa.string()), pa.array(score), pa.array(fit)], ["row", "lang_pred", "score", "fit"])
 
     rows = docs.select(F.struct(*keep).alias("row"), _padded(text).alias("text"),
                        F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
-    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit")).schema
     return map_texts(rows, predict, schema)

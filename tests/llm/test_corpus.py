@@ -66,6 +66,15 @@ def test_language_votes_are_corrected_for_false_positives():
     assert abs(language.votes(model, raw, np.array([0, len(raw)]))[0, 0]) < 2500
 
 
+def test_texts_in_unknown_languages_are_dropped(spark):
+    known = ["the house on the hill was built in 1999 and is still there", "das Haus auf dem Berg wurde 1999 gebaut und steht noch"]
+    unknown = "дом на холме был построен в 1999 году и стоит там до сих пор"
+    table = spark.createDataFrame([(i, known[i % 2], ["en", "de"][i % 2], "a", 9) for i in range(40)] + [(99, unknown, None, "a", 9)],
+                                  "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()}
+    assert kept == set(range(40))
+
+
 def test_token_files_round_trip(spark, docs, empty):
     definition = token_files.read_tokenizer()
     plain = Tokenizer.from_str(definition)

@@ -1,28 +1,26 @@
 """A hierarchical Pitman-Yor language model over whole corpora.
 
-Words that make up at least `share` of all tokens are modelled one by one,
-the others as one class, so the model has at most 1 / `share` outcomes and as
-many contexts, however large the corpus.  What follows each outcome is a
-restaurant: tokens are customers, and tables serve an outcome each.  A new table orders from
-the restaurant that all contexts share, where the order is a customer in turn,
-and which itself orders from a uniform distribution.  How many tables serve
-each outcome is sampled by Gibbs; the probabilities used are averages over samples.
-
-Rare words share a restaurant of their own without a parent: each word has
-one table there, and the chance of a new table is that of an unknown word.
-So probabilities add up to one over the words of the training texts and one
-outcome for all unknown words.
+What follows each word is a restaurant of its own: tokens are customers, and
+tables serve a word each.  A new table orders from the restaurant that all
+words share, where the order is a customer in turn, and which itself orders
+from a uniform distribution over the words of the training texts and one
+outcome for all unknown words.  How many tables serve each word is sampled by
+Gibbs; probabilities follow from the average numbers, and add up to one.
 
 Texts are tokenized once, into written chunks of many texts with their own
-numbering of words.  Only the distinct words of a chunk travel, to be counted
-over the corpus and back.
+numbering of words.  The model is spread over nodes, whose number grows with
+the corpus.  Each pair of words in a row, and each word, has a node by its
+hash, so a frequent word's restaurant is spread over all nodes.  In a sweep,
+nodes seat the customers of their pairs, and send the tables of each word to
+the word's node, which seats these in the shared restaurant and answers.  A
+pair seen once always has one table, so only the others take part in sweeps.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from itertools import chain, count
 
 import numpy as np
@@ -35,10 +33,15 @@ from pyspark.sql import functions as F
 from pulsemark.llm.text import map_texts, slices, utf8
 from pulsemark.session import run_folder
 
-SHARE = 1 / 1000
 #: Stands for the end of a text; no word is empty.
 END = b""
 CHUNK_BYTES = 16 << 20
+#: Tokens of the corpus for each node of the model.
+NODE_TOKENS = 2 << 20
+DISCOUNT, CONCENTRATION = 0.5, 1.0
+BURN_IN, SAMPLES, SEED = 10, 10, 2
+#: What nodes and chunks send each other: arrays of a kind.
+MAIL = "to long, sender long, kind string, data binary"
 
 
 def _hash(words: list[bytes]) -> np.ndarray:
@@ -90,6 +93,115 @@ def tokenize(docs: DataFrame, training: Column, text: str = "text", key: str = "
     return docs.sparkSession.read.parquet(path)
 
 
+def _mail(rows: list[tuple]) -> pa.Table:
+    to, sender, kind, data = zip(*rows) if rows else ((), (), (), ())
+    return pa.table([pa.array(to, pa.int64()), pa.array(sender, pa.int64()), pa.array(kind, pa.string()),
+                     pa.array([pickle.dumps(d, 5) for d in data], pa.binary())], ["to", "sender", "kind", "data"])
+
+
+def _read(mail: pa.Table) -> dict[str, dict[int, tuple]]:
+    """The arrays by kind and sender."""
+    found = defaultdict(dict)
+    for sender, kind, data in zip(*(mail.column(c).to_pylist() for c in ("sender", "kind", "data"))):
+        found[kind][sender] = pickle.loads(data)
+    return found
+
+
+def _joined(parts: Iterator[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *parts])
+
+
+def _deal(keys: np.ndarray, nodes: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each node that has any of `keys`, and their places."""
+    node = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(nodes)
+    order = np.argsort(node, kind="stable")
+    ends = np.searchsorted(node[order], np.arange(nodes + 1).astype(np.uint64))
+    for i in np.flatnonzero(np.diff(ends)):
+        yield int(i), order[ends[i]: ends[i + 1]]
+
+
+def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    c = contexts.view(np.uint64)
+    return ((c ^ c >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93) + words.view(np.uint64)).view(np.int64)
+
+
+def _pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's distinct pairs of a context and the word after it, and each token's pair.
+    Every text ends with an end, which is so the context of the next one's first word."""
+    before = np.concatenate([tokens[-1:], tokens[:-1]]).astype(np.int64)
+    pairs, place = np.unique(before << 32 | tokens, return_inverse=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, place
+
+
+def _ask(nodes: int) -> Callable:
+    """Tell the nodes what a chunk has, which is also what it will need to know."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, training, sizes, tokens, words, counts in zip(*batch.columns):
+                words, counts = words.values.to_numpy(), counts.values.to_numpy()
+                contexts, nexts, place = _pairs(np.frombuffer(tokens.as_buffer(), "<u4"))
+                learnt = np.repeat(training.values.to_numpy(zero_copy_only=False), np.frombuffer(sizes.as_buffer(), "<i4"))
+                n = np.bincount(place[learnt], minlength=len(nexts)).astype(np.int32)
+                contexts, nexts, chunk = words[contexts], words[nexts], chunk.as_py()
+                for node, at in _deal(_pair_keys(contexts, nexts), nodes):
+                    yield from _mail([(node, chunk, "pairs", (contexts[at], nexts[at], n[at]))]).to_batches()
+                for node, at in _deal(words, nodes):
+                    yield from _mail([(node, chunk, "words", (words[at], counts[at]))]).to_batches()
+
+    return run
+
+
+def _count(nodes: int) -> Callable:
+    """Sum up what chunks have, and tell the words' nodes about the tables there are at least."""
+    def run(key: tuple, mail: pa.Table) -> pa.Table:
+        node, found = key[0].as_py(), _read(mail)
+        words, place = np.unique(_joined(w for w, _ in found["words"].values()), return_inverse=True)
+        n = np.bincount(place, _joined(c for _, c in found["words"].values()), len(words)).astype(np.int64)
+        out, start = [(node, node, "vocabulary", (words, n))], 0
+        for chunk, (asked, _) in found["words"].items():
+            out.append((node, chunk, "asked words", (place[start: start + len(asked)].astype(np.int32),)))
+            start += len(asked)
+
+        contexts, nexts, seen = (_joined(p[i] for p in found["pairs"].values()) for i in range(3))
+        _, first, place = np.unique(_pair_keys(contexts, nexts), return_index=True, return_inverse=True)
+        n, start = np.bincount(place, seen, len(first)).astype(np.int64), 0
+        for chunk, (asked, _, _) in found["pairs"].items():
+            out.append((node, chunk, "asked pairs", (place[start: start + len(asked)].astype(np.int32),)))
+            start += len(asked)
+        contexts, nexts = contexts[first], nexts[first]
+        out.append((node, node, "counts", (n.astype(np.int32),)))
+        for kind, some in (("single", n == 1), ("several", n > 1)):
+            here, at = np.unique(np.concatenate([contexts[some], nexts[some]]), return_inverse=True)
+            dealt = list(_deal(here, nodes))
+            rank = np.empty(len(here), np.int32)
+            rank[_joined(p for _, p in dealt)] = np.arange(len(here))
+            context, word = rank[at[:some.sum()]], rank[at[some.sum():]]
+            ends = np.cumsum([0, *(len(p) for _, p in dealt)])
+            served, opened = (np.bincount(x, minlength=len(here)).astype(np.int32) for x in (word, context))
+            for i, (home, p) in enumerate(dealt):
+                a, b = ends[i], ends[i + 1]
+                out.append((home, node, kind, (here[p], served[a:b], opened[a:b])))
+            if kind == "several":
+                homes = {home: (int(ends[i]), int(ends[i + 1])) for i, (home, _) in enumerate(dealt)}
+                out.append((node, node, "seats", (context, word, n[some].astype(np.int32), len(here), homes)))
+        return _mail(out)
+
+    return run
+
+
+def _settle(key: tuple, mail: pa.Table) -> pa.Table:
+    """A node's words: tables of pairs seen once, and the places of the words that each node has in other pairs."""
+    node, found = key[0].as_py(), _read(mail)
+    words, _ = found["vocabulary"][node]
+    served, opened = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    for here, word, context in found["single"].values():
+        at = np.searchsorted(words, here)
+        served[at] += word
+        opened[at] += context
+    places = {sender: np.searchsorted(words, here).astype(np.int32) for sender, (here, _, _) in found["several"].items()}
+    return _mail([(node, node, "home", (served, opened, places, found["vocabulary"][node][1] > 0))])
+
+
 def seat(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables that `customers` of one dish take when they come in one after the other.
 
@@ -104,102 +216,106 @@ def seat(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.r
     return tables
 
 
-def sample_restaurants(follows: np.ndarray, discount: float = 0.5, concentration: float = 1.0, burn_in: int = 10,
-                       samples: int = 10, seed: int = 2) -> np.ndarray:
-    """Probability of each outcome (column) after each context (row), given how often it followed.
-
-    Each sweep seats the customers of every dish anew, given where all others
-    sit, in the contexts and then in the restaurant they share."""
-    rng, outcomes = np.random.default_rng(seed), follows.shape[1]
-    tables = np.minimum(follows, 1)
-    shared = tables.sum(axis=0)
-    shared_tables = np.minimum(shared, 1)
-    total = np.zeros(follows.shape)
-    for sweep in range(burn_in + samples):
-        order = (shared - discount * shared_tables + (concentration + discount * shared_tables.sum()) / outcomes) / (
-            concentration + shared.sum())
-        others = tables.sum(axis=1, keepdims=True) - tables
-        tables = seat(follows, (concentration + discount * others) * order, discount, rng)
-        shared = tables.sum(axis=0)
-        others = shared_tables.sum() - shared_tables
-        shared_tables = seat(shared, (concentration + discount * others) / outcomes, discount, rng)
-        if sweep >= burn_in:
-            order = (shared - discount * shared_tables + (concentration + discount * shared_tables.sum()) / outcomes) / (
-                concentration + shared.sum())
-            opened = concentration + discount * tables.sum(axis=1, keepdims=True)
-            total += (follows - discount * tables + opened * order) / (concentration + follows.sum(axis=1, keepdims=True))
-    return total / samples
-
-
-@dataclass(frozen=True)
-class Model:
-    """`frequent` words by hash in ascending order; outcomes are these, then the class of rare words."""
-
-    frequent: np.ndarray
-    follow: np.ndarray
-    discount: float
-    rare_tokens: int
-    rare_words: int
-    tokens: int
-    words: int
-
-    def outcomes(self, words: np.ndarray) -> np.ndarray:
-        return outcomes(self.frequent, words)
-
-    def rare(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of rare words with these counts among rare words."""
-        new = 1 + self.discount * self.rare_words
-        return np.log10(np.where(counts > 0, counts - self.discount, new) / (1 + self.rare_tokens))
-
-
-def outcomes(frequent: np.ndarray, words: np.ndarray) -> np.ndarray:
-    if not len(frequent):
-        return np.zeros(len(words), np.int32)
-    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[at] == words, at, len(frequent)).astype(np.int32)
-
-
-def _before(now: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
-    """The outcome before each token; a text begins after an end."""
-    before = np.concatenate([np.array([end], now.dtype), now[:-1]])
-    before[np.cumsum(sizes)[:-1]] = end
-    return before
-
-
-def _follow(frequent: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(frequent) + 1
-        seen = np.zeros(size * size, np.int64)
-        end = int(outcomes(frequent, _hash([END]))[0])
-        for batch in batches:
-            for words, sizes, tokens, training in zip(*batch.columns):
-                sizes = np.frombuffer(sizes.as_buffer(), "<i4")
-                now = outcomes(frequent, words.values.to_numpy())[np.frombuffer(tokens.as_buffer(), "<u4")]
-                pair = _before(now, sizes, end).astype(np.int64) * size + now
-                learnt = np.repeat(training.values.to_numpy(zero_copy_only=False), sizes)
-                seen += np.bincount(pair[learnt], minlength=size * size)
-        some = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["pair", "n"])
+def _seat_shared(sweep: int, all_tables: int, outcomes: int) -> Callable:
+    """Seat the tables of all restaurants as customers of the shared one."""
+    def run(key: tuple, home: pa.Table, mail: pa.Table) -> pa.Table:
+        if not home.num_rows:
+            return _mail([])
+        node, found = home.column("to")[0].as_py(), _read(mail)
+        served, opened, places, known = _read(home)["home"][node]
+        for sender, parts in found["several"].items():
+            served[places[sender]] += parts[-2]
+            opened[places[sender]] += parts[-1]
+        tables, total = found["shared"].get(node, (known.astype(np.int64), np.zeros((3, len(served)))))
+        strength = (CONCENTRATION + DISCOUNT * (all_tables - tables)) / outcomes
+        tables = seat(served, strength, DISCOUNT, np.random.default_rng([SEED, sweep, node, 0]))
+        if sweep > BURN_IN:
+            total = total + np.stack([served, tables, opened]) / SAMPLES
+        return _mail([(node, node, "shared", (tables, total)),
+                      (node, node, "sums", (int(served.sum()), int(tables.sum()), total[:2].sum(axis=1).tolist())),
+                      *((sender, node, "orders", (served[at] - DISCOUNT * tables[at], opened[at])) for sender, at in places.items())])
 
     return run
 
 
-def train(chunks: DataFrame, vocabulary: DataFrame, share: float = SHARE) -> Model:
-    """Learn from all training texts of `chunks`; `vocabulary` has their words and counts."""
-    tokens, words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.filter(F.col("n") >= share * tokens).toPandas()
-    once, twice = vocabulary.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    hashes = np.sort(frequent.word.to_numpy(np.int64))
-    pairs = (chunks.select("words", "sizes", "tokens", "training").mapInArrow(_follow(hashes), "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    follows = np.zeros((len(hashes) + 1) ** 2, np.int64)
-    follows[pairs.pair.to_numpy(np.int64)] = pairs.n
-    follow = sample_restaurants(follows.reshape(len(hashes) + 1, -1))
-    return Model(hashes, follow, min(0.95, max(0.05, once / max(1, once + 2 * twice))), int(tokens - frequent.n.sum()),
-                 int(words - len(hashes)), int(tokens), int(words))
+def _seat_pairs(sweep: int, customers: int, all_tables: int, outcomes: int) -> Callable:
+    """Seat the customers of each pair, given where all others sit."""
+    def run(key: tuple, seats: pa.Table, mail: pa.Table) -> pa.Table:
+        if not seats.num_rows:
+            return _mail([])
+        node, found = seats.column("to")[0].as_py(), _read(mail)
+        context, word, n, size, homes = _read(seats)["seats"][node]
+        order, opened = np.zeros(size), np.zeros(size, np.int64)
+        for home, (a, b) in homes.items():
+            order[a:b], opened[a:b] = found["orders"][home]
+        order = (order + (CONCENTRATION + DISCOUNT * all_tables) / outcomes) / (CONCENTRATION + customers)
+        tables, total = found["tables"].get(node, (np.ones(len(n), np.int32), np.zeros(len(n), np.float32)))
+        strength = (CONCENTRATION + DISCOUNT * (opened[context] - tables)) * order[word]
+        tables = seat(n, strength, DISCOUNT, np.random.default_rng([SEED, sweep, node, 1])).astype(np.int32)
+        if sweep >= BURN_IN:
+            total = total + tables.astype(np.float32) / SAMPLES
+        served, opened = (np.bincount(x, tables, size).astype(np.int32) for x in (word, context))
+        return _mail([(node, node, "tables", (tables, total)),
+                      *((home, node, "several", (served[a:b], opened[a:b])) for home, (a, b) in homes.items())])
+
+    return run
 
 
-def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id", share: float = SHARE) -> DataFrame:
+def _answer(key: tuple, mail: pa.Table) -> pa.Table:
+    """Tell each chunk about its pairs and words."""
+    node, found = key[0].as_py(), _read(mail)
+    (counts,), (_, n) = found["counts"][node], found["vocabulary"][node]
+    seated = counts - DISCOUNT * (counts > 0)
+    seated[counts > 1] = counts[counts > 1] - DISCOUNT * found["tables"][node][1]
+    served, tables, opened = found["shared"][node][1]
+    order = served - DISCOUNT * tables
+    return _mail([*((chunk, node, "pairs", (seated[at].astype(np.float32),)) for chunk, (at,) in found["asked pairs"].items()),
+                  *((chunk, node, "words", (n[at], opened[at], order[at])) for chunk, (at,) in found["asked words"].items())])
+
+
+def train(chunks: DataFrame) -> tuple[DataFrame, dict]:
+    """Learn from all training texts of `chunks`; returns what each chunk needs to know, and sums over the corpus."""
+    spark, folder = chunks.sparkSession, run_folder(chunks.sparkSession, "restaurants")
+
+    def written(mail: DataFrame, name: str) -> DataFrame:
+        mail.write.partitionBy("kind").parquet(f"{folder}/{name}")
+        return spark.read.schema(MAIL).parquet(f"{folder}/{name}").select("to", "sender", "kind", "data")
+
+    def of(mail: DataFrame, *kinds: str) -> DataFrame:
+        return mail.filter(F.col("kind").isin(*kinds))
+
+    size = chunks.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
+    nodes = 1 + size // 4 // NODE_TOKENS
+    asked = chunks.select("chunk", "training", "sizes", "tokens", "words", "counts").mapInArrow(_ask(nodes), MAIL)
+    counted = written(asked.groupBy("to").applyInArrow(_count(nodes), MAIL), "counted")
+    fixed = written(of(counted, "vocabulary", "single", "several").groupBy("to").applyInArrow(_settle, MAIL), "homes")
+    # With no fewer partitions than a shuffle has, what stays at a node isn't sent again in each sweep.
+    parts = max(nodes, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    homes, seats = (t.repartition(parts, "to").persist() for t in (fixed, of(counted, "seats")))
+    tokens = words = 0
+    for row in of(counted, "vocabulary").select("data").toLocalIterator():
+        n = pickle.loads(row.data)[1]
+        tokens, words = tokens + int(n.sum()), words + int((n > 0).sum())
+    all_tables, outcomes, tables, shared = words, words + 1, of(counted, "several"), None
+    for sweep in range(BURN_IN + SAMPLES + 1):
+        mail = tables if shared is None else of(tables, "several").union(of(shared, "shared"))
+        shared = written(homes.groupBy("to").cogroup(mail.groupBy("to")).applyInArrow(
+            _seat_shared(sweep, all_tables, outcomes), MAIL), f"shared-{sweep}")
+        sums = [pickle.loads(r.data) for r in of(shared, "sums").collect()]
+        customers, all_tables = sum(s[0] for s in sums), sum(s[1] for s in sums)
+        if sweep < BURN_IN + SAMPLES:
+            mail = of(shared, "orders").union(of(tables, "tables"))
+            tables = written(seats.groupBy("to").cogroup(mail.groupBy("to")).applyInArrow(
+                _seat_pairs(sweep, customers, all_tables, outcomes), MAIL), f"tables-{sweep}")
+    homes.unpersist()
+    seats.unpersist()
+    known = of(counted, "counts", "vocabulary", "asked pairs", "asked words").union(of(tables, "tables")).union(of(shared, "shared"))
+    return known.groupBy("to").applyInArrow(_answer, MAIL), {
+        "nodes": nodes, "tokens": tokens, "words": words, "customers": sum(s[2][0] for s in sums),
+        "new": (CONCENTRATION + DISCOUNT * sum(s[2][1] for s in sums)) / outcomes}
+
+
+def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
     """For every row `key`, training, n_tokens (its words and an end), n_known
     (those in the training texts), train_tokens, base_score and score.
 
@@ -208,42 +324,30 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
     text is just an end.  Rows where `training` is null are not learnt from;
     with no row to learn from, every token is unknown.  Other columns are left out."""
     chunks = tokenize(docs, training, text, key)
-    words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word")).select(
-        "chunk", "place", F.col("word.words").alias("word"), F.col("word.counts").alias("n"))
-    vocabulary = words.filter("n > 0").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    model = train(chunks, vocabulary, share)
-    counted = words.select("chunk", "place", "word").join(vocabulary, "word").groupBy("chunk").agg(
-        F.collect_list(F.struct("place", "n")).alias("found"))
-    found = chunks.join(counted, "chunk", "left").select(
-        "keys", "training", "sizes", "tokens", "words", F.col("found.place").alias("places"), F.col("found.n").alias("found"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with np.errstate(divide="ignore"):
-            follow = np.log10(model.follow)
-        rare, end = len(model.frequent), int(model.outcomes(_hash([END]))[0])
-        for whole in batches:
-            for i in range(whole.num_rows):
-                row = {n: whole.column(n)[i] for n in whole.schema.names}
-                sizes = np.frombuffer(row["sizes"].as_buffer(), "<i4")
-                tokens = np.frombuffer(row["tokens"].as_buffer(), "<u4")
-                hashes = row["words"].values.to_numpy()
-                counts = np.zeros(len(hashes), np.int64)
-                if row["places"].is_valid:
-                    counts[row["places"].values.to_numpy()] = row["found"].values.to_numpy()
-                outcome = model.outcomes(hashes)
-                alone = np.where(outcome == rare, model.rare(counts), 0.0)
-                now = outcome[tokens]
-                starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-                add = lambda values: np.add.reduceat(values, starts)
-                score = add(follow[_before(now, sizes, end), now]) + add(alone[tokens])
-                base = add(np.log10((counts + 1) / (model.tokens + model.words + 1))[tokens])
-                known = add((counts > 0).astype(np.int64)[tokens])
-                n = len(sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [row["keys"].values, row["training"].values, pa.array(sizes.astype(np.int64)), pa.array(known),
-                     pa.array(np.full(n, model.tokens)), pa.array(base), pa.array(score)],
-                    [key, "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
+    answers, sums = train(chunks)
     kind = docs.schema[key].dataType.simpleString()
-    return found.mapInArrow(run, f"`{key}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, "
-                                 "base_score double, score double")
+    names = [key, "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+
+    def run(_: tuple, whole: pa.Table, mail: pa.Table) -> pa.Table:
+        row, found = {n: whole.column(n)[0] for n in whole.column_names}, _read(mail)
+        sizes = np.frombuffer(row["sizes"].as_buffer(), "<i4")
+        tokens = np.frombuffer(row["tokens"].as_buffer(), "<u4")
+        words = row["words"].values.to_numpy()
+        contexts, nexts, place = _pairs(tokens)
+        counts, opened, order, seated = np.zeros(len(words), np.int64), np.zeros(len(words)), np.zeros(len(words)), np.zeros(len(nexts))
+        for node, at in _deal(words, sums["nodes"]):
+            counts[at], opened[at], order[at] = found["words"][node]
+        for node, at in _deal(_pair_keys(words[contexts], words[nexts]), sums["nodes"]):
+            seated[at] = found["pairs"][node][0]
+        order = (order + sums["new"]) / (CONCENTRATION + sums["customers"])
+        chance = (seated + (CONCENTRATION + DISCOUNT * opened[contexts]) * order[nexts]) / (CONCENTRATION + counts[contexts])
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        add = lambda values: np.add.reduceat(values, starts)
+        base = np.log10((counts + 1) / (sums["tokens"] + sums["words"] + 1))
+        return pa.table([row["keys"].values, row["training"].values, pa.array(sizes.astype(np.int64)),
+                         pa.array(add((counts > 0).astype(np.int64)[tokens])), pa.array(np.full(len(sizes), sums["tokens"])),
+                         pa.array(add(base[tokens])), pa.array(add(np.log10(chance)[place]))], names)
+
+    texts = chunks.select("chunk", "keys", "training", "sizes", "tokens", "words")
+    return texts.groupBy("chunk").cogroup(answers.groupBy("to")).applyInArrow(
+        run, f"`{key}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import pickle
 import re
 import struct
 import zlib
@@ -110,7 +111,7 @@ def test_scores_and_base_scores(docs, empty):
     words = {r[0]: (r[1] or "").encode().lower().split() + [b""] for r in rows()}
     counts = Counter(w for key, text in words.items() if key % 2 for w in text)
     total, distinct = sum(counts.values()), len(counts)
-    found = by_id(pitman_yor.score_texts(docs, trained, share=0.05))
+    found = by_id(pitman_yor.score_texts(docs, trained))
     for key, text in words.items():
         base = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in text)
         assert (found[key].n_tokens, found[key].n_known, found[key].train_tokens) == (
@@ -120,13 +121,25 @@ def test_scores_and_base_scores(docs, empty):
     assert pitman_yor.score_texts(docs, F.lit(False)).count() == len(TEXTS)
 
 
-def test_restaurants_give_probabilities():
-    follows = np.array([[1000, 3, 0], [0, 0, 0], [1, 0, 50]])
-    follow = pitman_yor.sample_restaurants(follows)
-    assert np.allclose(follow.sum(axis=1), 1) and follow[0, 0] > 0.98 and (follow > 0).all()
-    model = pitman_yor.Model(np.zeros(0), follow, 0.6, 10, 4, 100, 5)
-    known = 10 ** model.rare(np.array([1, 2, 3, 4]))
-    assert known.sum() + 10 ** model.rare(np.array([0]))[0] == pytest.approx(1)
+def test_rare_words_have_contexts_of_their_own(spark):
+    common = "the of and to in " * 400
+    table = spark.createDataFrame([(i, f"{common} apple pie {common} plum jam") for i in range(1, 9)]
+                                  + [(0, "apple pie plum jam"), (9, "apple jam plum pie")], "doc_id long, text string")
+    found = by_id(pitman_yor.score_texts(table, F.col("doc_id").between(1, 8)))
+    assert found[0].score > found[9].score + 2 and found[0].base_score == pytest.approx(found[9].base_score)
+
+
+@pytest.mark.parametrize("node_tokens", [2 << 20, 40])
+def test_restaurants_give_probabilities(docs, monkeypatch, node_tokens):
+    monkeypatch.setattr(pitman_yor, "NODE_TOKENS", node_tokens)
+    table = docs.filter("doc_id not in (28, 31)").coalesce(1)
+    answers, sums = pitman_yor.train(pitman_yor.tokenize(table, F.lit(True)))
+    found = [(r.kind, pickle.loads(r.data)) for r in answers.collect()]
+    seated = sum(float(d[0].sum()) for kind, d in found if kind == "pairs")
+    n, opened, order = (np.concatenate([d[i] for kind, d in found if kind == "words"]) for i in range(3))
+    assert (sums["nodes"] > 1) == (node_tokens == 40) and n.sum() == sums["tokens"] and len(n) == sums["words"]
+    assert order.sum() + sums["new"] * (len(n) + 1) == pytest.approx(pitman_yor.CONCENTRATION + sums["customers"])
+    assert seated + pitman_yor.DISCOUNT * opened.sum() == pytest.approx(sums["tokens"], rel=1e-5)
 
 
 def test_rule_statistics(docs, empty):

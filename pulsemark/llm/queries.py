@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemark.llm import byte_pairs, imatch, language, mixing, pitman_yor, private_data, quality, shards, simhash, token_files
+from pulsemark.llm import alignment, byte_pairs, hyperminhash, imatch, language, lexical_search, mixing, pitman_yor, private_data, quality, shards, simhash, token_files
 from pulsemark.llm.neighbours import with_next
 from pulsemark.llm.private_examples import labelled_examples
 from pulsemark.llm.text import documents, fold, utf8
@@ -104,3 +104,27 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(utf8()) + 1).cast("long").alias("size"), F.crc32(utf8()).alias("text_crc32")).checkpoint()
     return shards.shuffle_into_shards(rows, 8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and
+    how common the links between their tokens are in all documents."""
+    path = f"{run_folder(spark, 'alignment')}/texts"
+    aligned = alignment.align(documents(spark, folder), byte_pairs.read_ranks(name=alignment.RANKS), alignment.read_pieces())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    (aligned.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "slice", "pairs", "dictionary")
+     .write.option("compression", "zstd").parquet(path))
+    return alignment.count_links(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    return lexical_search.search(documents(spark, folder), items, 20)
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies by shared word shingles, and
+    whether it is the one to keep."""
+    return hyperminhash.near_duplicates(documents(spark, folder))

@@ -30,11 +30,14 @@ def fold(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(0))
 
 
-def map_texts(rows: DataFrame, run: Callable, schema: StructType | str, batch_rows: int = 1000) -> DataFrame:
+def map_texts(rows: DataFrame, run: Callable, schema: StructType | str, batch_rows: int = 1000,
+              batch_bytes: int = 2 << 20) -> DataFrame:
     """`rows.mapInArrow(run, schema)` with batches small enough for rows that
     hold texts: Spark keeps a whole batch in memory on both sides.  The batch
-    size is a setting of the session and stays as set here."""
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    sizes are settings of the session and stay as set here."""
+    conf = rows.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(batch_bytes))
     return rows.mapInArrow(run, schema)
 
 

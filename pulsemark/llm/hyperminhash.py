@@ -10,12 +10,12 @@ Texts meet where a band of seven buckets is equal.  Their similarity is first
 estimated from the sketches, less the equal buckets that chance would give,
 and those that come near the threshold are compared on their whole sets.
 
-A crowded band is never compared pair by pair.  One member, the hub, is
-compared with all others; what links to it joins its group.  Then other hubs
-take their turn, four times as many in each round, but only against members
-outside their own group, until a band holds a single group or every member has
-been a hub.  So near copies of one text cost about their number, and no link
-that would join two groups is missed.
+A crowded band is not compared pair by pair.  One member, the hub, is compared
+with all others, and what links to it joins its group; then up to four more
+hubs take their turn.  After that, near copies of one text are a single group
+and done with.  Where a band still holds several groups, members of different
+ones are compared in blocks of bounded size, so no link that would join two
+groups is missed.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ BUCKETS, BAND, MANTISSA = 256, 7, 10
 #: Standard errors of the estimate below the threshold that are still compared in full.
 MARGIN = 4.5
 WORDS = 500_000
+#: Rounds of hubs, and bytes of whole sets in a block of the comparison after them.
+ROUNDS, BLOCK = 2, 4 << 20
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -177,6 +179,11 @@ def _alike(least: int):
     return run
 
 
+def _enough(a: np.ndarray, b: np.ndarray, least: int) -> bool:
+    union = len(np.union1d(a, b))
+    return 100 * (len(a) + len(b) - union) >= least * union
+
+
 def _linked(least: int):
     """Keeps the pairs whose whole sets are similar enough."""
 
@@ -184,9 +191,7 @@ def _linked(least: int):
         for batch in batches:
             near = []
             for a, b in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                shared = len(a) + len(b) - len(np.union1d(a, b))
-                near.append(100 * shared >= least * (len(a) + len(b) - shared))
+                near.append(_enough(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), least))
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return run
@@ -207,41 +212,74 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     return map_texts(beside(near, "shingles"), _linked(least), "a long, b long")
 
 
+def _between_groups(least: int):
+    """Links between members of different groups in one block of a band."""
+    lowest = least / 100 - MARGIN * np.sqrt(least / 100 * (1 - least / 100) / BUCKETS)
+
+    def run(members: pa.Table) -> pa.Table:
+        members = members.combine_chunks()
+        registers, (band, node, group) = _matrix(members.column("registers")), [members.column(c).to_numpy() for c in ("band", "node", "group")]
+        bands, sets = _bands(registers), [np.frombuffer(s, np.uint64) for s in members.column("shingles").to_pylist()]
+        own, sizes, found = int(np.argmax(bands[0] == band[0])), np.array(list(map(len, sets))), []
+        for at in range(len(node) - 1):
+            others = np.flatnonzero(group[at + 1:] != group[at]) + at + 1
+            others = others[100 * np.minimum(sizes[others], sizes[at]) >= least * np.maximum(sizes[others], sizes[at])]
+            others = others[likeness(registers[others], registers[at], np.minimum(sizes[others], sizes[at])) >= lowest]
+            # Members that share an earlier band as well meet there.
+            for other in others[~(bands[others, :own] == bands[at, :own]).any(axis=1)]:
+                if _enough(sets[at], sets[other], least):
+                    found.append((node[at], node[other]))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return run
+
+
+def _in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members with their sets; a band that is too large for one block is
+    dealt out so that any two of its members meet in a block."""
+    sized = members.join(sets, "node")
+    blocks = members.join(sets.select("node", F.octet_length("shingles").alias("bytes")), "node").groupBy("band").agg(
+        F.ceil(2 * F.sum("bytes") / BLOCK).alias("blocks")).filter("blocks > 2")
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.xxhash64("band", F.least(own, x), F.greatest(own, x)))
+    return sized.join(blocks, "band", "left").withColumn(
+        "block", F.explode(F.when(F.col("blocks").isNull(), F.array("band")).otherwise(meetings))).drop("blocks")
+
+
 def groups(docs: DataFrame, sketched: DataFrame, text: str, key: str, shingle: int = SHINGLE, least: int = LEAST) -> DataFrame:
-    """node and its group, for every node that links to another one."""
+    """node and its group, for every node that shares a band with another one."""
     folder = run_folder(docs.sparkSession, "near-copies")
-    read = docs.sparkSession.read.parquet
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
     bands = sketched.filter("node is not null").select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first <> last")
-    bands.join(shared.select("band"), "band").distinct().withColumn("group", F.col("node")).write.parquet(f"{folder}/members-0")
-    members = read(f"{folder}/members-0")
-    _whole_sets(docs, sketched, members.select("node").distinct(), text, key, shingle).write.parquet(f"{folder}/sets")
-    sets = read(f"{folder}/sets")
+    members = written(bands.join(shared.select("band"), "band").distinct().withColumn("group", F.col("node")), "members")
+    sets = written(_whole_sets(docs, sketched, members.select("node").distinct(), text, key, shingle), "sets")
     group = sets.select("node", F.col("node").alias("group"))
-    turn = 0
-    while not members.isEmpty():
-        turn_of = F.xxhash64("node")
-        hubs = members.groupBy("band", F.pmod(turn_of, F.lit(4 ** min(turn, 15))).alias("part")).agg(
-            F.min(F.struct(turn_of.alias("turn"), "node", "group")).alias("hub")).select("band", "hub.node", "hub.group")
-        others = hubs.select("band", F.col("node").alias("hub"), F.col("group").alias("of_hub"))
-        pairs = members.join(others, "band").filter("group <> of_hub").select(
-            F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        _confirmed(pairs, sets, least).write.parquet(f"{folder}/links-{turn}")
-        links = read(f"{folder}/links-{turn}")
-        left = members.join(hubs.select("band", "node"), ["band", "node"], "left_anti")
-        if not links.isEmpty():
-            in_groups = links.join(group.select(F.col("node").alias("a"), F.col("group").alias("x")), "a").join(
-                group.select(F.col("node").alias("b"), F.col("group").alias("y")), "b")
-            roots = smallest_reachable(in_groups.select(F.col("x").alias("a"), F.col("y").alias("b")))
-            moved = roots.select(F.col("node").alias("group"), "root")
-            moved_to = F.coalesce("root", "group").alias("group")
-            group.join(moved, "group", "left").select("node", moved_to).write.parquet(f"{folder}/groups-{turn}")
-            group = read(f"{folder}/groups-{turn}")
-            left = left.join(moved, "group", "left").select("band", "node", moved_to)
-        mixed_bands = left.groupBy("band").agg(F.min("group").alias("first"), F.max("group").alias("last")).filter("first <> last")
-        turn += 1
-        left.join(mixed_bands.select("band"), "band").select("band", "node", "group").write.parquet(f"{folder}/members-{turn}")
-        members = read(f"{folder}/members-{turn}")
+    turn_of = F.xxhash64("node")
+    for turn in range(ROUNDS + 1):
+        if turn < ROUNDS:
+            hubs = members.groupBy("band", F.pmod(turn_of, F.lit(4 ** turn)).alias("part")).agg(
+                F.min(F.struct(turn_of.alias("turn"), "node", "group")).alias("hub"))
+            hubs = hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.group").alias("of_hub"))
+            pairs = members.join(hubs, "band").filter("group <> of_hub").select(
+                F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+            links = written(_confirmed(pairs, sets, least), f"links-{turn}")
+            members = members.join(hubs.select("band", F.col("hub").alias("node")), ["band", "node"], "left_anti")
+        else:
+            links = written(_in_blocks(members, sets).groupBy("block").applyInArrow(_between_groups(least), "a long, b long"), f"links-{turn}")
+        of = lambda side, name: group.select(F.col("node").alias(side), F.col("group").alias(name))
+        between = links.join(of("a", "x"), "a").join(of("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+        moved = smallest_reachable(between).select(F.col("node").alias("group"), "root")
+        moved_to = F.coalesce("root", "group").alias("group")
+        group = written(group.join(moved, "group", "left").select("node", moved_to), f"groups-{turn}")
+        if turn < ROUNDS:
+            members = members.join(moved, "group", "left").select("band", "node", moved_to)
+            several = members.groupBy("band").agg(F.min("group").alias("first"), F.max("group").alias("last")).filter("first <> last")
+            members = written(members.join(several.select("band"), "band"), f"members-{turn}")
     return group
 
 

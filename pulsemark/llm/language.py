@@ -31,6 +31,8 @@ BLANK = 0x20202020
 #: Least share of a text's n-grams that its language knows.  Held-out texts had 0.76 or more in their language,
 #: and single texts in five other languages 0.14 or less.
 LEAST_FIT = 0.4
+#: N-grams with a letter that a text needs before its fit can speak against every known language.
+ENOUGH = 32
 HASHES = (0x9E3779B1, 0x85EBCA77)
 
 #: Each byte as n-grams see it: a-z for A-Z, letters and non-ASCII bytes as they are, a space for the rest.
@@ -135,17 +137,18 @@ def votes(model: LanguageFilter, raw: np.ndarray, offsets: np.ndarray) -> np.nda
 
 
 def identify(docs: DataFrame, model: LanguageFilter, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """lang_pred, score and fit for every row of `docs`, beside `row`, which holds the columns in `keep`.
+    """lang_pred, score, fit and n_grams for every row of `docs`, beside `row`, which holds the columns in `keep`.
 
     score is the winner's share of all votes, and fit its votes as a share of
-    the text's n-grams: low when no known language fits.  A null text, or one without a
+    the text's `n_grams` that have a letter: low when no known language fits.  A null text, or one without a
     letter, is `und` with score 0, and so is everything when the model knows
     no language; a text without a known n-gram gets the usual language with
     score 0.  Ties go to the first language in code-point order."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 19):
             raw, offsets = buffer_of(batch.column("text"))
+            n = lettered_grams(grams(raw), offsets)[0]
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
             names, score = np.full(len(lettered), UNDETERMINED, object), np.zeros(len(lettered))
             fit = np.zeros(len(lettered))
@@ -155,11 +158,13 @@ def identify(docs: DataFrame, model: LanguageFilter, text: str = "text", keep: t
                 best = np.where(total > 0, found.argmax(axis=1), model.usual)
                 names[lettered] = np.array(model.languages, object)[best[lettered]]
                 score = np.where(lettered & (total > 0), found.max(axis=1) / np.maximum(total, 1e-9), 0.0)
-                fit = np.where(lettered, found.max(axis=1) / np.maximum(lettered_grams(grams(raw), offsets)[0], 1), 0.0)
+                fit = np.where(lettered, found.max(axis=1) / np.maximum(n, 1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(names, pa.string()), pa.array(score), pa.array(fit)], ["row", "lang_pred", "score", "fit"])
+                [batch.column("row"), pa.array(names, pa.string()), pa.array(score), pa.array(fit), pa.array(n.astype(np.int64))],
+                ["row", "lang_pred", "score", "fit", "n_grams"])
 
     rows = docs.select(F.struct(*keep).alias("row"), _padded(text).alias("text"),
                        F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
-    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit")).schema
+    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"),
+                         F.lit(0).cast("long").alias("n_grams")).schema
     return map_texts(rows, predict, schema)

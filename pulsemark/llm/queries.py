@@ -80,8 +80,9 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     sized = documents(spark, folder).select(
         "doc_id", "source", mixing.words().alias("size"), mixing.source_key("source").alias("queue")).checkpoint()
     taken = mixing.mix(sized)
-    return sized.join(taken, ["doc_id", "queue"]).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    same = sized.doc_id.eqNullSafe(taken.doc_id) & (sized.queue == taken.queue)
+    return sized.join(taken, same).select(
+        sized.doc_id, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def encode_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -215,5 +215,6 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id", only:
     found = files.select("path", "content").mapInArrow(
         _documents(None if only is None else frozenset(only)),
         "path string, key long, start long, n_tokens long, ids binary")
-    return found.join(offsets, "path").select(
+    # A path and a number for each file are small beside the files; the ids stay where they are.
+    return found.join(F.broadcast(offsets), "path").select(
         F.col("key").alias(key), (F.col("offset") + F.col("start")).alias("start"), "n_tokens", "ids")

@@ -76,6 +76,27 @@ def test_texts_in_unknown_languages_are_dropped(spark):
     assert kept == set(range(40))
 
 
+def test_short_texts_and_unlabelled_tables_are_kept(spark):
+    known = ["the house on the hill was built in 1999 and is still there", "das Haus auf dem Berg wurde 1999 gebaut und steht noch"]
+    short = ["ok", "a", "Hi", "Zxq", "Oslo", "Kyoto jazz"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(i, known[i % 2], ["en", "de"][i % 2], "a", 9) for i in range(40)] + [(100 + i, t, None, "a", 9) for i, t in enumerate(short)]
+    table = spark.createDataFrame(rows, schema)
+    assert corpus_pipeline.keep_known_languages(spark, table, "").count() == len(rows)
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == len(rows)
+
+
+def test_rows_without_an_id_and_odd_columns_pass_the_pipeline(spark):
+    texts = ["one two three four five six", "seven eight nine ten eleven twelve", "alpha beta gamma delta epsilon zeta"]
+    table = spark.createDataFrame([(None, texts[0], "a", 1, 2), (5, texts[1], "a", 3, 4), (5, texts[2], "a", 5, 6), (None, "x y", None, 7, 8)],
+                                  "doc_id long, text string, source string, copies int, copy int")
+    assert corpus_pipeline.drop_near_duplicates(spark, table, "").count() == 4
+    mixed = corpus_pipeline.mix_to_weights(spark, table, "")
+    assert mixed.columns == table.columns and {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in table.collect()}
+    assert mixed.filter("doc_id is null").count() > 0
+
+
 def test_token_files_round_trip(spark, docs, empty):
     definition = token_files.read_tokenizer()
     plain = Tokenizer.from_str(definition)

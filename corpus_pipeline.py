@@ -19,17 +19,25 @@ from pulsemark.session import checkpoint_dir, run_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose language can't be told: those without letters, and those
-    that fit no known language.  `lang` becomes the language found."""
-    found = language.identify(docs, language.train(docs), keep=tuple(docs.columns))
-    known = found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("fit") >= language.LEAST_FIT))
+    long enough to show that they fit no known language.  `lang` becomes the
+    language found.  Where no document has a label nothing can be learnt, and
+    all of them stay as they are."""
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.identify(docs, model, keep=tuple(docs.columns))
+    fits = (F.col("fit") >= language.LEAST_FIT) | (F.col("n_grams") < language.ENOUGH)
+    known = found.filter((F.col("lang_pred") != language.UNDETERMINED) & fits)
     return known.select(*[F.col("lang_pred" if c == "lang" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
+    """Keep the document with the smallest doc_id of each group of near copies.
+    Different texts that share that doc_id all stay, and so do documents without one."""
     checkpoint_dir(spark)
     groups = simhash.near_duplicates(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    named = docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return named.union(docs.filter("doc_id is null"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,12 +47,15 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their target shares."""
+    """Repeat or leave out documents so that the sources have their target shares.
+    Documents of a source that share a doc_id, or have none, are taken together."""
     checkpoint_dir(spark)
     sized = docs.select("doc_id", "source", mixing.words().alias("size")).checkpoint()
-    taken = mixing.mix(sized).filter("copies > 0").select("doc_id", "copies")
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    taken = mixing.mix(sized).filter("copies > 0").select(F.col("doc_id").alias("_key"), F.col("queue").alias("_queue"), "copies")
+    placed = docs.select(F.struct(*docs.columns).alias("row"), mixing.source_key("source").alias("queue"))
+    mixed = placed.join(taken, F.col("row.doc_id").eqNullSafe(F.col("_key")) & (F.col("queue") == F.col("_queue")))
+    turns = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return mixed.select("row", turns.alias("turn")).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,15 +37,13 @@ EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "event_time", "service", "en
 METRIC_EVENT_COLUMNS = ["kafka_partition", "kafka_offset", "event_time", "service", "latency_ms", "is_error"]
 
 
-# The five wire fields are read as VARIANT so that each value keeps its JSON
-# type; the corrupt-record column marks text that is not JSON.  The parser
-# stops at the end of the first value, so the message is parsed as a member of
-# an object with a closing member after it: only when that is found was the
-# message one whole value.
-_WIRE_SCHEMA = ("message struct<event_time variant, service variant, endpoint variant, "
-                "latency_ms variant, status_code variant>, whole boolean, _corrupt string")
-_STRICT = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
-           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A value is parsed as the first of two elements of an array.  The second has the
+# value's own digest, which no text can hold itself, so what follows a whole
+# JSON value can't pass for a part of it.  The five wire fields are read as
+# VARIANT so that each keeps its JSON type.
+_WIRE_SCHEMA = ("array<struct<event_time variant, service variant, endpoint variant, "
+                "latency_ms variant, status_code variant, digest string>>")
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _typed(field: Column, json_type: str, spark_type: str) -> Column:
@@ -72,12 +70,13 @@ def decode(raw: DataFrame, topic: str | None = TELEMETRY_TOPIC, repair_zone: boo
         raw = raw.filter(F.col("topic") == F.lit(topic))
     record = ["kafka_partition", "kafka_offset", "broker_time", "value"]
     value = F.col("value")
-    parsed = raw.select(*record, F.from_json(
-        F.concat(F.lit('{"message":'), value, F.lit(',"whole":true}')), _WIRE_SCHEMA, _STRICT).alias("j"))
-    whole, j = F.col("j"), F.col("j.message")
+    digest = F.md5(value.cast("binary"))
+    parsed = raw.select(*record, digest.alias("digest"), F.from_json(
+        F.concat(F.lit("["), value, F.lit(',{"digest":"'), digest, F.lit('"}]')), _WIRE_SCHEMA, _STRICT).alias("j"))
+    j = F.get("j", F.lit(0))
     typed = parsed.select(
         *record,
-        (j.isNotNull() & whole["_corrupt"].isNull() & whole["whole"]
+        ((F.size("j") == 2) & (F.get("j", F.lit(1))["digest"] == F.col("digest")) & j.isNotNull()
          & F.regexp_like(value, F.lit(OBJECT_START))).alias("is_object"),
         _typed(j["event_time"], "STRING", "string").alias("time_text"),
         _typed(j["service"], "STRING", "string").alias("service"),

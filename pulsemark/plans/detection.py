@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulsemark.config import TELEMETRY_TOPIC, Rules
 from pulsemark.functions import time as T
 from pulsemark.operators import baseline, detect, metrics, parse, rules as R
-from pulsemark.plans.common import micros, open_store, seeded_store
+from pulsemark.plans.common import micros, open_store, seeded_store, stored_table
 from pulsemark.plans.ingest import backfill_event_metrics
 from pulsemark.sources import store as S
 from pulsemark.sources.tables import ANOMALY_LOG, METRIC_HISTORY
@@ -54,7 +54,8 @@ def new_anomalies(spark: SparkSession, folder: str, rules: Rules = Rules(), stor
         return detect.new_anomalies(st.metric_history, st.sla_targets, st.anomaly_log, rules)
     target = seeded_store(spark, folder, (ANOMALY_LOG,), store, "rescore")
     log = S.read(spark, target, ANOMALY_LOG)
-    fresh = detect.new_anomalies(st.metric_history, st.sla_targets, log, rules).checkpoint(eager=True)
+    metrics_now = stored_table(spark, folder, store, METRIC_HISTORY)
+    fresh = detect.new_anomalies(metrics_now, st.sla_targets, log, rules).checkpoint(eager=True)
     S.append(ANOMALY_LOG, fresh.drop("metric_id"), target)
     return fresh
 

@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemark.config import TELEMETRY_TOPIC
-from pulsemark.operators import late, metrics, parse, publish
+from pulsemark.operators import late, metrics, parse, publish, sketches
 from pulsemark.plans.common import created_at_col, open_store, seeded_store
 from pulsemark.session import checkpoint_dir, run_folder
 from pulsemark.sources import store as S
-from pulsemark.sources.tables import METRIC_HISTORY, table_path
-
-REJECTED = "rejected_messages"
-RECOVERED = "recovered_events"
+from pulsemark.sources.tables import METRIC_HISTORY, MINUTES, RECOVERED, REJECTED, table_path
 
 
 def parse_events(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOPIC) -> DataFrame:
@@ -76,15 +73,12 @@ def publish_events(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOPI
     return messages
 
 
-def backfill_event_metrics(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOPIC,
-                           as_of: datetime | int | None = None, store: str | None = None) -> DataFrame:
-    """Turn all landed telemetry into one-minute metrics and upsert them into
-    the stored metrics table by (window_start, service).
+def merge_telemetry(spark: SparkSession, folder: str, store: str, topic: str = TELEMETRY_TOPIC,
+                    as_of: datetime | int | None = None) -> DataFrame:
+    """Upsert the metrics of all landed telemetry into a store and set refused
+    records aside; returns the computed windows.
 
-    Rejected records are set aside in the store's quarantine table.  A replay
-    of the same input rewrites the same rows.  Returns the merged table.
-    """
-    target = seeded_store(spark, folder, (METRIC_HISTORY,), store, "backfill")
+    Events that the store has recovered from refused records count as well."""
     raw = open_store(spark, folder).raw_messages
     # Decode once: the JSON parsing is the costly step, so the decoded records
     # (raw text kept only for rejects) are checkpointed and both outputs are
@@ -92,12 +86,26 @@ def backfill_event_metrics(spark: SparkSession, folder: str, topic: str = TELEME
     decoded = parse.decode(raw, topic).select(
         *parse.EVENT_COLUMNS[:2], "broker_time", "reason", *parse.EVENT_COLUMNS[2:],
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")).checkpoint(eager=True)
-    (decoded.filter(F.col("reason").isNotNull())
-     .select("kafka_partition", "kafka_offset", "broker_time", "value", "reason").distinct()
-     .write.mode("overwrite").parquet(table_path(target, REJECTED)))
-    events = decoded.filter(F.col("reason").isNull()).select(*parse.METRIC_EVENT_COLUMNS).distinct()
-    fresh = metrics.window_metrics(events).checkpoint(eager=True)
-    S.upsert_metrics(spark, target, fresh, created_at_col(as_of))
+    S.set_aside(spark, store, decoded.filter(F.col("reason").isNotNull()).select(
+        "kafka_partition", "kafka_offset", "broker_time", "value", "reason").distinct())
+    events = decoded.filter(F.col("reason").isNull()).select(*parse.METRIC_EVENT_COLUMNS)
+    if S.exists(spark, table_path(store, RECOVERED)):
+        events = events.unionByName(spark.read.parquet(table_path(store, RECOVERED)).select(*parse.METRIC_EVENT_COLUMNS))
+    fresh = metrics.window_metrics(events.distinct()).checkpoint(eager=True)
+    S.upsert_metrics(spark, store, fresh, created_at_col(as_of))
+    return fresh
+
+
+def backfill_event_metrics(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOPIC,
+                           as_of: datetime | int | None = None, store: str | None = None) -> DataFrame:
+    """Turn all landed telemetry into one-minute metrics and upsert them into
+    the stored metrics table by (window_start, service).
+
+    Rejected records are set aside in the store's quarantine table.  A replay
+    of the same input gives the same table.  Returns the merged table.
+    """
+    target = seeded_store(spark, folder, (METRIC_HISTORY,), store, "backfill")
+    merge_telemetry(spark, folder, target, topic, as_of)
     return S.read(spark, target, METRIC_HISTORY)
 
 
@@ -106,25 +114,43 @@ def recover_rejects(spark: SparkSession, folder: str, topic: str = TELEMETRY_TOP
     """Recover quarantined records whose time has a doubled zone and merge them
     into the stored metrics; returns the recovered events.
 
-    A touched window is computed from all its events: those accepted, those
-    recovered now and those recovered before, which the store keeps in a table
-    of their own.  The records leave the quarantine last, so a run that failed
+    The store keeps recovered events in a table of their own, so later backfills
+    count them too.  The records leave the quarantine last, so a run that failed
     can be repeated.  A store without a quarantine is backfilled first."""
     target = seeded_store(spark, folder, (METRIC_HISTORY,), store, "recover")
     quarantine, kept = table_path(target, REJECTED), table_path(target, RECOVERED)
     if not S.exists(spark, quarantine):
-        backfill_event_metrics(spark, folder, topic, as_of, target)
-    rejects = spark.read.parquet(quarantine)
+        merge_telemetry(spark, folder, target, topic, as_of)
+    rejects = S.read_rejects(spark, target)
     recovered = parse.recover_events(rejects).checkpoint()
     if recovered.isEmpty():
         return recovered
-    recovered.write.mode("append").parquet(kept)
     minute = F.date_trunc("minute", "event_time").alias("minute")
-    accepted = parse.parse_events(open_store(spark, folder).raw_messages, topic, columns=parse.METRIC_EVENT_COLUMNS)
-    events = accepted.unionByName(spark.read.parquet(kept).select(*parse.METRIC_EVENT_COLUMNS).distinct())
+    events = parse.parse_events(open_store(spark, folder).raw_messages, topic, columns=parse.METRIC_EVENT_COLUMNS)
+    for more in (recovered, spark.read.parquet(kept)) if S.exists(spark, kept) else (recovered,):
+        events = events.unionByName(more.select(*parse.METRIC_EVENT_COLUMNS))
     touched = recovered.select("service", minute).distinct()
-    fresh = metrics.window_metrics(events.select("*", minute).join(touched, ["service", "minute"], "left_semi"))
+    fresh = metrics.window_metrics(events.distinct().select("*", minute).join(touched, ["service", "minute"], "left_semi"))
     S.upsert_metrics(spark, target, fresh.checkpoint(), created_at_col(as_of))
-    left = rejects.join(recovered, parse.RECORD_KEY, "left_anti").checkpoint()
-    left.write.mode("overwrite").parquet(quarantine)
+    recovered.write.mode("append").parquet(kept)
+    S.read_rejects(spark, target).checkpoint().write.mode("overwrite").parquet(quarantine)
     return recovered
+
+
+def store_minutes(spark: SparkSession, folder: str, store: str, topic: str = TELEMETRY_TOPIC) -> None:
+    """Write the landed telemetry's minutes with their latency sketches to the
+    store, replacing the days they lie in."""
+    events = parse.parse_events(open_store(spark, folder).raw_messages, topic, columns=parse.METRIC_EVENT_COLUMNS)
+    minutes = sketches.minute_sketches(events).withColumn("day", F.to_date("minute"))
+    (minutes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
+     .parquet(table_path(store, MINUTES)))
+
+
+def span_metrics(spark: SparkSession, folder: str, span: str = "1 hour", topic: str = TELEMETRY_TOPIC,
+                 store: str | None = None) -> DataFrame:
+    """Metrics of each service for spans of any length, merged from stored
+    minutes.  A store without these gets them from the landed telemetry first."""
+    target = store or run_folder(spark, "minutes")
+    if not S.exists(spark, table_path(target, MINUTES)):
+        store_minutes(spark, folder, target, topic)
+    return sketches.span_metrics(spark.read.parquet(table_path(target, MINUTES)), span)

@@ -15,8 +15,8 @@ from pulsemark.operators import load as L
 from pulsemark.operators import quality as Q
 from pulsemark.operators import retention as RT
 from pulsemark.operators.stats import analyze_for_planner, column_stats
-from pulsemark.plans.common import micros, open_store, seeded_store
-from pulsemark.session import run_folder
+from pulsemark.plans.common import micros, open_store, seeded_store, stored_table
+from pulsemark.session import checkpoint_dir, run_folder
 from pulsemark.sources import store as S
 from pulsemark.sources.tables import ANOMALY_LOG, COLUMNS, METRIC_HISTORY, SCHEMAS, STORED_TABLES, SUMMARY_LOG, Store, table_path
 
@@ -90,7 +90,7 @@ def _survivors(st: Store, at: int, keep: timedelta):
 def _retained(spark: SparkSession, folder: str, name: str, as_of: datetime | int | None, keep: timedelta,
               store: str | None) -> DataFrame:
     """Remove the expired rows of one stored table and return what is left."""
-    at = _metric_as_of(open_store(spark, folder), as_of) or 0
+    at = T.resolve_as_of(micros(as_of), stored_table(spark, folder, store, METRIC_HISTORY), "window_end") or 0
     target = seeded_store(spark, folder, STORED_TABLES if name == ANOMALY_LOG else (name,), store, "retain")
     metrics, anomalies, summaries = _survivors(Store(spark, target), at, keep)
     S.keep_rows(spark, target, name, {METRIC_HISTORY: metrics, ANOMALY_LOG: anomalies, SUMMARY_LOG: summaries}[name]())
@@ -115,23 +115,14 @@ def retain_anomalies(spark: SparkSession, folder: str, as_of: datetime | int | N
     return _retained(spark, folder, ANOMALY_LOG, as_of, keep, store)
 
 
-def _counts(st: Store) -> dict[str, int]:
-    rows = Q.table_counts(st.metric_history, st.anomaly_log, st.summary_log).collect()
-    return {r["table_name"]: r["row_count"] for r in rows}
-
-
 def expire(spark: SparkSession, store: str, at: int, keep: timedelta = RT.RETENTION) -> dict[str, tuple[int, int]]:
     """Delete expired rows from a store: summaries first, then anomalies,
     then metrics.  Returns {table: (rows_before, rows_after)}."""
-    st = Store(spark, store)
-    before = _counts(st)
-    summaries = RT.retain_summaries(st.summary_log, at, keep)
-    S.keep_rows(spark, store, SUMMARY_LOG, summaries)
-    st = Store(spark, store)
-    S.keep_rows(spark, store, ANOMALY_LOG, RT.retain_anomalies(st.anomaly_log, st.summary_log, at, keep))
-    S.keep_rows(spark, store, METRIC_HISTORY, RT.retain_metrics(st.metric_history, at, keep))
-    after = _counts(Store(spark, store))
-    return {name: (before[name], after[name]) for name in STORED_TABLES}
+    st, counts = Store(spark, store), {}
+    counts[SUMMARY_LOG] = S.keep_rows(spark, store, SUMMARY_LOG, RT.retain_summaries(st.summary_log, at, keep))
+    counts[ANOMALY_LOG] = S.keep_rows(spark, store, ANOMALY_LOG, RT.retain_anomalies(st.anomaly_log, st.summary_log, at, keep))
+    counts[METRIC_HISTORY] = S.keep_rows(spark, store, METRIC_HISTORY, RT.retain_metrics(st.metric_history, at, keep))
+    return {name: counts[name] for name in STORED_TABLES}
 
 
 def retention_cleanup(spark: SparkSession, folder: str, as_of: datetime | int | None = None,
@@ -144,6 +135,25 @@ def retention_cleanup(spark: SparkSession, folder: str, as_of: datetime | int |
     return spark.createDataFrame(data, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
+def compact_store(spark: SparkSession, store: str) -> DataFrame:
+    """Merge the small files of a store's tables and drop replaced versions of
+    metrics; returns each day's rows and its files before and after.
+
+    Streams go on afterwards from where they were: what they know is in their
+    own checkpoints."""
+    checkpoint_dir(spark)
+    before = S.files(spark, store).withColumnRenamed("files", "files_before").checkpoint()
+    S.compact(spark, store)
+    after = S.files(spark, store).withColumnRenamed("files", "files_after")
+    rows = None
+    for name in STORED_TABLES:
+        day = F.to_date(S.PARTITION_SOURCE[name]).alias("day")
+        counted = S.read(spark, store, name).groupBy(day).agg(F.count("*").alias("row_count")).withColumn("table_name", F.lit(name))
+        rows = counted if rows is None else rows.unionByName(counted)
+    return rows.join(before, ["table_name", "day"]).join(after, ["table_name", "day"]).select(
+        "table_name", "day", "row_count", "files_before", "files_after")
+
+
 def _catalog_name(name: str) -> str:
     return f"pulsemark_{name}"
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pulsemark.config import NarrationSettings
 from pulsemark.functions import time as T
 from pulsemark.operators import narrate as N
-from pulsemark.plans.common import created_at_col, micros, open_store, seeded_store
+from pulsemark.plans.common import created_at_col, micros, open_store, seeded_store, stored_table
 from pulsemark.sources import store as S
-from pulsemark.sources.tables import SUMMARY_LOG
+from pulsemark.sources.tables import ANOMALY_LOG, METRIC_HISTORY, SUMMARY_LOG
 
 _UNSET = object()
 
@@ -70,12 +70,14 @@ def generate_narratives(spark: SparkSession, folder: str, backend=None, as_of: d
 def narrate_anomalies(spark: SparkSession, folder: str, backend=None, as_of: datetime | int | None = None,
                       settings: NarrationSettings = NarrationSettings(), store: str | None = None) -> DataFrame:
     """One narration pass; the new summaries are appended to the store's
-    summary table.  created_at is the run's instant (as_of)."""
+    summary table.  created_at is the run's instant (as_of).  Anomalies and
+    metrics are those of the store where it has them."""
     st = open_store(spark, folder)
-    at = _as_of(st, as_of)
+    anomalies, metrics = (stored_table(spark, folder, store, name) for name in (ANOMALY_LOG, METRIC_HISTORY))
+    at = T.resolve_as_of(micros(as_of), anomalies, "detected_at")
     created = created_at_col(at)
     target = seeded_store(spark, folder, (SUMMARY_LOG,), store, "narrate")
-    rows = N.narrate_anomalies(st.anomaly_log, S.read(spark, target, SUMMARY_LOG), st.metric_history,
+    rows = N.narrate_anomalies(anomalies, S.read(spark, target, SUMMARY_LOG), metrics,
                                backend or N.RecordedReplies(st.model_replies), at, created, settings)
     rows = rows.checkpoint(eager=True)
     S.append(SUMMARY_LOG, rows, target)

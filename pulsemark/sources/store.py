@@ -1,44 +1,42 @@
 """Writing the stored tables.
 
-Parquet offers no MERGE or DELETE, so tables are partitioned by day and
-rewritten partition by partition:
+Parquet offers no MERGE or DELETE, so tables are partitioned by day:
 
-* metrics and anomalies are partitioned by the date of window_start,
-  summaries by the date of created_at;
-* an upsert rewrites only the days its new rows touch, with dynamic
-  partition overwrite (one writer per table);
+* metrics and anomalies by the date of window_start, summaries by the date of
+  created_at;
+* an upsert of metrics appends its windows to a table of changes, each with a
+  version; readers merge them (pulsemark.operators.merge), and `compact`
+  moves them into the metric table;
 * appends add files;
-* retention and corrections rewrite only the days in which rows change.
+* retention, corrections and compaction rewrite only the days concerned, with
+  dynamic partition overwrite (one writer per table).
 
-The merge itself is a pure DataFrame function (pulsemark.operators.merge),
-so a table format with MERGE INTO can replace this module.
+A rewritten day is written to the table before its changes are emptied.  If a
+run stops between the two, readers merge changes that are already in the
+table, which gives the same rows, and the next run repeats the rest.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from pulsemark.operators.merge import merge_metrics
-from pulsemark.sources.tables import ANOMALY_LOG, COLUMNS, LIVE_ANOMALIES, METRIC_HISTORY, SCHEMAS, SUMMARY_LOG, table_path
+from pulsemark.operators.merge import as_rows
+from pulsemark.sources.tables import (ANOMALY_LOG, COLUMNS, LIVE_ANOMALIES, METRIC_CHANGES, METRIC_HISTORY, PARTITION_COLUMN,
+                                      RECORD_KEY, RECOVERED, REJECTED, SCHEMAS, STORED_TABLES, SUMMARY_LOG, exists, read_parts, read_table, table_path)
 
-PARTITION_COLUMN = "day"
 PARTITION_SOURCE = {METRIC_HISTORY: "window_start", ANOMALY_LOG: "window_start", SUMMARY_LOG: "created_at",
                     LIVE_ANOMALIES: "window_start"}
+#: Rows for which a compacted day gets a file.
+FILE_ROWS = 2_000_000
 
 
 def _with_day(name: str, df: DataFrame) -> DataFrame:
     return df.select(*COLUMNS[name], F.to_date(F.col(PARTITION_SOURCE[name])).alias(PARTITION_COLUMN))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def create(name: str, df: DataFrame, folder: str) -> None:
     """Write `df` as a new stored table `name` of a store folder; an existing
     table is never replaced."""
@@ -53,11 +51,9 @@ def create_missing(spark: SparkSession, folder: str, names: tuple[str, ...]) ->
             create(name, spark.createDataFrame([], SCHEMAS[name]), folder)
 
 
-def read(spark: SparkSession, folder: str, name: str, with_day: bool = False) -> DataFrame:
-    """Read a stored table with its declared schema (an empty table has no files)."""
-    schema = StructType(list(SCHEMAS[name].fields) + [StructField(PARTITION_COLUMN, DateType())])
-    df = spark.read.schema(schema).parquet(table_path(folder, name))
-    return df if with_day else df.select(*COLUMNS[name])
+def read(spark: SparkSession, folder: str, name: str, days: list | None = None) -> DataFrame:
+    """Read a stored table, or only `days` of it."""
+    return read_table(spark, folder, name, days)
 
 
 def append(name: str, df: DataFrame, folder: str) -> None:
@@ -66,15 +62,17 @@ def append(name: str, df: DataFrame, folder: str) -> None:
 
 
 def upsert_metrics(spark: SparkSession, folder: str, new: DataFrame, created_at: Column) -> int:
-    """Merge new metric windows into the stored metrics, rewriting only the
-    days they touch.  Returns the number of days rewritten (0 for an empty
-    batch, which writes nothing)."""
+    """Upsert new metric windows by writing them, and nothing else, as the
+    latest versions of their keys.  Returns the number of days they lie in (0
+    for an empty batch, which writes nothing)."""
     days = [r[0] for r in new.select(F.to_date("window_start").alias("d")).distinct().collect()]
     if not days:
         return 0
-    old = read(spark, folder, METRIC_HISTORY, with_day=True).filter(F.col(PARTITION_COLUMN).isin(days))
-    merged = merge_metrics(old.drop(PARTITION_COLUMN), new, created_at)
-    rewrite_days(spark, folder, METRIC_HISTORY, merged, days)
+    path, version = table_path(folder, METRIC_CHANGES), 0
+    if exists(spark, path):
+        version = read_parts(spark, folder, METRIC_CHANGES, days).agg(F.max("version")).first()[0] or 0
+    rows = _with_day(METRIC_HISTORY, as_rows(new, created_at)).withColumn("version", F.lit(version + 1).cast("long"))
+    rows.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
     return len(days)
 
 
@@ -94,20 +92,78 @@ def rewrite_days(spark: SparkSession, folder: str, name: str, rows: DataFrame, d
     day = F.col(PARTITION_COLUMN)
     wanted = day.isin([d for d in days if d is not None])
     kept = _with_day(name, rows).filter(wanted | day.isNull() if None in days else wanted).checkpoint(eager=True)
-    path = table_path(folder, name)
-    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(path))
-    filled = {r[0] for r in kept.select(PARTITION_COLUMN).distinct().collect()}
-    for emptied in set(days) - filled:
-        (spark.createDataFrame([], SCHEMAS[name]).write.mode("overwrite")
-         .parquet(f"{path}/{PARTITION_COLUMN}={emptied or '__HIVE_DEFAULT_PARTITION__'}"))
-
-
-def keep_rows(spark: SparkSession, folder: str, name: str, survivors: DataFrame) -> None:
+    counts = {r[0]: r[1] for r in kept.groupBy(PARTITION_COLUMN).count().collect()}
+    # As many files for a day as it has parts at most: a part goes to one task.
+    parts = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for d, n in counts.items() if d for x in (d, -(-n // FILE_ROWS))]), day), F.lit(1)) if any(
+        n > FILE_ROWS for n in counts.values()) else F.lit(1)
+    spread = kept.repartition(PARTITION_COLUMN, F.pmod(F.xxhash64("id"), parts))
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COLUMN).parquet(table_path(folder, name))
+    _empty(spark, folder, name, set(days) - set(counts))
+    if name == METRIC_HISTORY and exists(spark, table_path(folder, METRIC_CHANGES)):
+        changed = read_parts(spark, folder, METRIC_CHANGES, days).select(PARTITION_COLUMN).distinct().collect()
+        _empty(spark, folder, METRIC_CHANGES, {r[0] for r in changed})
+
+
+def _empty(spark: SparkSession, folder: str, name: str, days: set) -> None:
+    """Leave no row in `days` of a table."""
+    nothing = read_parts(spark, folder, name).drop(PARTITION_COLUMN).limit(0).schema
+
+    def overwrite(day) -> None:
+        (spark.createDataFrame([], nothing).write.mode("overwrite")
+         .parquet(f"{table_path(folder, name)}/{PARTITION_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}"))
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(overwrite, days))
+
+
+def files(spark: SparkSession, folder: str) -> DataFrame:
+    """table_name, day and files: how many data files hold rows of each day of
+    the stored tables, changes included."""
+    found = None
+    for name in (*STORED_TABLES, METRIC_CHANGES):
+        if exists(spark, table_path(folder, name)):
+            held = read_parts(spark, folder, name).select(
+                F.lit(METRIC_HISTORY if name == METRIC_CHANGES else name).alias("table_name"), PARTITION_COLUMN,
+                F.col("_metadata.file_path").alias("file")).distinct()
+            found = held if found is None else found.unionByName(held)
+    return found.groupBy("table_name", PARTITION_COLUMN).agg(F.count("*").alias("files"))
+
+
+def compact(spark: SparkSession, folder: str) -> None:
+    """Give each day of the stored tables few files, and move upserted metrics
+    into the metric table.  Readers see the same rows before and after."""
+    many = {name: set() for name in STORED_TABLES}
+    for row in files(spark, folder).filter("files > 1").collect():
+        many[row["table_name"]].add(row[PARTITION_COLUMN])
+    if exists(spark, table_path(folder, METRIC_CHANGES)):
+        many[METRIC_HISTORY] |= {r[0] for r in read_parts(spark, folder, METRIC_CHANGES).select(PARTITION_COLUMN).distinct().collect()}
+    for name, days in many.items():
+        rewrite_days(spark, folder, name, read(spark, folder, name, list(days)), list(days))
+
+
+def keep_rows(spark: SparkSession, folder: str, name: str, survivors: DataFrame) -> tuple[int, int]:
     """Reduce a stored table to `survivors`, some of its rows, rewriting only the
-    days that lose any."""
-    before = read(spark, folder, name, with_day=True).groupBy(PARTITION_COLUMN).agg(F.count("*").alias("before"))
+    days that lose any.  Returns the table's rows before and after."""
+    before = _with_day(name, read(spark, folder, name)).groupBy(PARTITION_COLUMN).agg(F.count("*").alias("before"))
     after = _with_day(name, survivors).groupBy(F.col(PARTITION_COLUMN).alias("kept_day")).agg(F.count("*").alias("after"))
     same = F.col(PARTITION_COLUMN).eqNullSafe(F.col("kept_day"))
-    lost = before.join(after, same, "left").filter(F.col("before") > F.coalesce("after", F.lit(0)))
-    rewrite_days(spark, folder, name, survivors, [r[0] for r in lost.select(PARTITION_COLUMN).collect()])
+    counts = before.join(after, same, "left").select(PARTITION_COLUMN, "before", F.coalesce("after", F.lit(0)).alias("after")).collect()
+    rewrite_days(spark, folder, name, survivors, [r[0] for r in counts if r["before"] > r["after"]])
+    return sum(r["before"] for r in counts), sum(r["after"] for r in counts)
+
+
+def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The store's refused records, each once, without those recovered since."""
+    rejects = spark.read.parquet(table_path(folder, REJECTED)).dropDuplicates(RECORD_KEY)
+    if not exists(spark, table_path(folder, RECOVERED)):
+        return rejects
+    return rejects.join(spark.read.parquet(table_path(folder, RECOVERED)), RECORD_KEY, "left_anti").select(rejects.columns)
+
+
+def set_aside(spark: SparkSession, folder: str, rejects: DataFrame) -> None:
+    """Append refused records to the store's quarantine, where the store doesn't
+    have them yet, in quarantine or recovered."""
+    for name in (REJECTED, RECOVERED):
+        if exists(spark, table_path(folder, name)):
+            rejects = rejects.join(spark.read.parquet(table_path(folder, name)), RECORD_KEY, "left_anti").select(rejects.columns)
+    rejects.write.mode("append").parquet(table_path(folder, REJECTED))

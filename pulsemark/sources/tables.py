@@ -8,8 +8,13 @@ the recorded model replies.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from pulsemark.operators.merge import METRIC_COLUMNS, latest_versions, merge_metrics
 from pulsemark.schemas import ANOMALY, METRIC, SUMMARY
 
 RAW_MESSAGES = "raw_messages"
@@ -21,13 +26,18 @@ MODEL_REPLIES = "model_replies"
 #: Anomalies of a stream that corrects them as events arrive.
 LIVE_ANOMALIES = "live_anomalies"
 
+#: Upserted metric windows that are not in the metric table yet, each with its version.
+METRIC_CHANGES = "metric_changes"
+#: Refused telemetry records, and the events recovered from some of them.
+REJECTED = "rejected_messages"
+RECOVERED = "recovered_events"
+#: Minutes of telemetry with sketches of their latencies.
+MINUTES = "service_minutes"
+RECORD_KEY = ["kafka_partition", "kafka_offset"]
+PARTITION_COLUMN = "day"
+
 STORED_TABLES = (METRIC_HISTORY, ANOMALY_LOG, SUMMARY_LOG)
 
-METRIC_COLUMNS = [
-    "id", "window_start", "window_end", "service", "request_count", "error_count",
-    "error_rate", "avg_latency_ms", "p50_latency_ms", "p95_latency_ms", "p99_latency_ms",
-    "created_at",
-]
 ANOMALY_COLUMNS = [
     "id", "detected_at", "window_start", "window_end", "service", "anomaly_type", "severity",
     "metric_name", "metric_value", "baseline_value", "threshold_value", "description",
@@ -48,13 +58,32 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a store folder; stored tables have their declared
-    columns even when retention has emptied them."""
-    path = table_path(folder, name)
-    if name in SCHEMAS:
-        return spark.read.schema(SCHEMAS[name]).parquet(path).select(*COLUMNS[name])
-    return spark.read.parquet(path)
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_parts(spark: SparkSession, folder: str, name: str, days: list[date | None] | None = None) -> DataFrame:
+    """A partitioned table as its files hold it, with its day; only `days` if given."""
+    schema = StructType([*METRIC.fields, StructField("version", LongType())]) if name == METRIC_CHANGES else SCHEMAS[name]
+    schema = StructType([*schema.fields, StructField(PARTITION_COLUMN, DateType())])
+    rows, day = spark.read.schema(schema).parquet(table_path(folder, name)), F.col(PARTITION_COLUMN)
+    if days is None:
+        return rows
+    wanted = day.isin([d for d in days if d is not None])
+    return rows.filter(wanted | day.isNull() if None in days else wanted)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, days: list[date | None] | None = None) -> DataFrame:
+    """Read one table of a store folder, or only `days` of it; stored tables have
+    their declared columns even when retention has emptied them.  Upserted
+    metrics are merged in."""
+    if name not in SCHEMAS:
+        return spark.read.parquet(table_path(folder, name))
+    rows = read_parts(spark, folder, name, days).select(*COLUMNS[name])
+    if name == METRIC_HISTORY and exists(spark, table_path(folder, METRIC_CHANGES)):
+        rows = merge_metrics(rows, latest_versions(read_parts(spark, folder, METRIC_CHANGES, days)))
+    return rows
 
 
 class Store:

@@ -64,12 +64,11 @@ def correct_batch(spark: SparkSession, store: str, sla_targets: DataFrame, setti
         windows = spark.read.schema(_WINDOW).parquet(windows_path).filter(F.col("hour").isin(later))
         affected = affected_windows(windows.select(*WINDOW_KEY).distinct(), changed, rules).checkpoint()
         days = _values(changed.select(F.explode(F.array(*[F.to_date(t) for t in (at - span, at, at + span)]))))
-        in_days = F.col(S.PARTITION_COLUMN).isin(days)
-        merged = S.read(spark, store, METRIC_HISTORY, with_day=True).filter(in_days).join(
+        merged = S.read(spark, store, METRIC_HISTORY, days).join(
             changed.select("service").distinct(), "service", "left_semi")
         found = detect.backfill_anomalies(merged, sla_targets, rules).join(affected, WINDOW_KEY, "left_semi").select(
             *detect.ANOMALY_OUTPUT).checkpoint()
-        log = S.read(spark, store, LIVE_ANOMALIES, with_day=True).filter(in_days).select(*detect.ANOMALY_OUTPUT)
+        log = S.read(spark, store, LIVE_ANOMALIES, days).select(*detect.ANOMALY_OUTPUT)
         outdated = log.join(affected, WINDOW_KEY, "left_semi")
         S.rewrite_days(spark, store, LIVE_ANOMALIES, log.join(affected, WINDOW_KEY, "left_anti").unionByName(found),
                        S.days_of(LIVE_ANOMALIES, outdated.unionByName(found)))

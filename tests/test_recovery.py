@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from pulsemark.operators import load, parse
-from pulsemark.plans import ingest, maintenance
+from pulsemark.plans import detection, ingest, maintenance
 from pulsemark.session import run_folder
 from pulsemark.sources import store as S
 from pulsemark.sources.tables import METRIC_HISTORY, STORED_TABLES, Store
@@ -33,6 +33,16 @@ def test_recovered_records_count_with_all_events_of_their_window(spark, sf001, t
     assert spark.read.parquet(f"{store}/rejected_messages.parquet").count() == left > 0
 
 
+def test_recovered_events_stay_recovered(spark, sf001):
+    store = run_folder(spark, "test-recovered")
+    ingest.recover_rejects(spark, sf001, store=store)
+    state = lambda: (S.read(spark, store, METRIC_HISTORY).agg(F.sum("request_count")).first()[0], S.read_rejects(spark, store).count())
+    before = state()
+    ingest.backfill_event_metrics(spark, sf001, store=store)
+    detection.detect_anomalies(spark, sf001, store=store)
+    assert state() == before and ingest.recover_rejects(spark, sf001, store=store).isEmpty()
+
+
 def test_only_a_doubled_zone_is_repaired(spark):
     times = ["2026-03-02T01:00:00+01:00Z", "2026-03-02T01:00:00ZZ", "2026-03-02T01:00:00+01:00ZZ", "2026-13-02T01:00:00+01:00Z"]
     rows = [(0, i, T, json.dumps({"event_time": t, "service": "a"}), "bad_time") for i, t in enumerate(times)]

@@ -6,12 +6,13 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+from pulsemark.plans import maintenance
 from pulsemark.schemas import RAW_MESSAGE
 from pulsemark.session import run_folder
 from pulsemark.sources import store as S
-from pulsemark.sources.tables import LIVE_ANOMALIES, METRIC_HISTORY
+from pulsemark.sources.tables import LIVE_ANOMALIES, METRIC_CHANGES, METRIC_HISTORY, STORED_TABLES, read_parts
 from pulsemark.streaming.correct import start_corrections
-from pulsemark.streaming.ingest import read_landing, read_quarantine, start_ingest, start_quarantine
+from pulsemark.streaming.ingest import read_landing, start_ingest, start_quarantine
 
 T0 = datetime(2026, 3, 2, 0, 0)
 
@@ -65,6 +66,36 @@ def test_watermark_restart_and_replay(spark):
     assert len(set(ids.values())) == 3
 
 
+def test_a_micro_batch_writes_its_own_windows_until_they_are_compacted(spark):
+    base = run_folder(spark, "test-versions")
+    landing, store = f"{base}/landing", f"{base}/store"
+    old = [(7, T0, T0 + timedelta(minutes=1), "svc", n, 0, 0.0, 1.0, 1.0, 1.0, 1.0, T0) for n in (90, 91)]
+    old += [(8 + i, T0 + timedelta(minutes=i), T0, s, 1, 0, 0.0, 1.0, 1.0, 1.0, 1.0, T0) for i, s in enumerate([None, None, "other", "other"])]
+    S.create(METRIC_HISTORY, spark.createDataFrame(old, S.SCHEMAS[METRIC_HISTORY]).repartition(3), store)
+    sizes = []
+    for offset, count in ((0, 2), (10, 3)):
+        spark.createDataFrame(telemetry(0, count, 10, 0, offset), RAW_MESSAGE).coalesce(1).write.mode("append").parquet(landing)
+        run_once(spark, landing, store, f"{base}/ckpt")
+        sizes.append(read_parts(spark, store, METRIC_CHANGES).count())
+    assert sizes == [1, 2] and read_parts(spark, store, METRIC_HISTORY).count() == len(old)
+    rows = lambda: sorted(map(tuple, S.read(spark, store, METRIC_HISTORY).collect()), key=str)
+    before = rows()
+    assert len(before) == 5 and [r[4] for r in before if r[0] == 7] == [5]
+    report = [tuple(r) for r in maintenance.compact_store(spark, complete(spark, store)).collect()]
+    assert report == [(METRIC_HISTORY, T0.date(), 5, report[0][3], 1)] and report[0][3] > 1
+    assert rows() == before and read_parts(spark, store, METRIC_CHANGES).count() == 0
+    again = maintenance.compact_store(spark, store).first()
+    assert (again.files_before, again.files_after) == (1, 1) and rows() == before
+    spark.createDataFrame(telemetry(0, 1, 10, 0, 20), RAW_MESSAGE).coalesce(1).write.mode("append").parquet(landing)
+    run_once(spark, landing, store, f"{base}/ckpt")
+    assert [r[4] for r in rows() if r[0] == 7] == [6]
+
+
+def complete(spark, store):
+    S.create_missing(spark, store, STORED_TABLES)
+    return store
+
+
 def telemetry(minute, count, latency, errors, offset0):
     """Made-up records of one service in one minute, the first `errors` of them failed."""
     at = T0 + timedelta(minutes=minute)
@@ -101,4 +132,4 @@ def test_late_refused_records_are_quarantined_once(spark):
         row = (0, offset, "raw_events", T0 + timedelta(hours=hour), "not json")
         spark.createDataFrame([row], RAW_MESSAGE).coalesce(1).write.mode("append").parquet(landing)
         start_quarantine(read_landing(spark, landing), store, f"{base}/ckpt", available_now=True).awaitTermination()
-    assert sorted(r.kafka_offset for r in read_quarantine(spark, store).collect()) == [1, 2]
+    assert sorted(r.kafka_offset for r in S.read_rejects(spark, store).collect()) == [1, 2]

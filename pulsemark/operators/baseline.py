@@ -47,7 +47,7 @@ def service_baseline(metrics: DataFrame, as_of: int, rules: Rules = Rules()) ->
     return rows.groupBy("service").agg(*[agg.alias(name) for name, agg in _baseline_exprs()])
 
 
-def _reach(rules: Rules) -> tuple[int, int]:
+def reach_of(rules: Rules) -> tuple[int, int]:
     """How far back a rolling baseline begins and ends, in microseconds."""
     return T._span_micros(rules.recent), T._span_micros(rules.baseline_span) - _MICROS_PER_MINUTE
 
@@ -68,7 +68,7 @@ def rolling_baseline(metrics: DataFrame, rules: Rules = Rules(),
     frames and are dropped afterwards.  With hour buckets and a 59-minute
     reach every row is copied at most once.
     """
-    near, reach = _reach(rules)
+    near, reach = reach_of(rules)
     size = T._span_micros(bucket)
     if reach >= size:
         raise ValueError("bucket must be longer than the baseline reach")
@@ -97,7 +97,7 @@ def affected_windows(windows: DataFrame, changed: DataFrame, rules: Rules = Rule
 
     The join is on the service and a stretch of time as long as the baseline's
     reach, so a window is only held against changes near it."""
-    near, reach = _reach(rules)
+    near, reach = reach_of(rules)
     stretch = lambda at: F.floor(at / F.lit(reach))
     at = F.unix_micros("window_start")
     seen_by = changed.select(F.col("service").alias("_service"), at.alias("_changed")).select("*", F.explode(

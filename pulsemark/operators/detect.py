@@ -37,8 +37,12 @@ def backfill_anomalies(metrics: DataFrame, sla_targets: DataFrame, rules: Rules
     Columns: metric_id plus the anomaly-table columns.  The id is a pure
     function of (metric_id, anomaly_type), so a rerun mints the same ids.
     """
-    base = rolling_baseline(metrics, rules)
-    scored = score(with_sla(base, sla_targets, rules), rules)
+    return score_windows(rolling_baseline(metrics, rules), sla_targets, rules)
+
+
+def score_windows(with_baseline: DataFrame, sla_targets: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The anomalies among windows that carry their baseline and metric_id."""
+    scored = score(with_sla(with_baseline, sla_targets, rules), rules)
     done = _finish(scored, F.col("window_end"),
                    mint_id("anomaly", key_part("metric_id"), key_part("anomaly_type")))
     return done.select("metric_id", *ANOMALY_OUTPUT)
@@ -67,7 +71,12 @@ def renumber_recurring(candidates: DataFrame, anomaly_log: DataFrame, *key: str)
 def new_anomalies(metrics: DataFrame, sla_targets: DataFrame, anomaly_log: DataFrame,
                   rules: Rules = Rules()) -> DataFrame:
     """Backfill candidates not already open in the anomaly log, ready to append."""
-    fresh = drop_open(backfill_anomalies(metrics, sla_targets, rules), anomaly_log).select("metric_id", *ANOMALY_OUTPUT)
+    return not_open(backfill_anomalies(metrics, sla_targets, rules), anomaly_log)
+
+
+def not_open(found: DataFrame, anomaly_log: DataFrame) -> DataFrame:
+    """Those of the anomalies that aren't open in the log, with ids that are new to it."""
+    fresh = drop_open(found, anomaly_log).select("metric_id", *ANOMALY_OUTPUT)
     return renumber_recurring(fresh, anomaly_log, "metric_id", "anomaly_type")
 
 

@@ -6,12 +6,16 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from pulsemark.operators import detect, metrics, parse
 from pulsemark.plans import maintenance
 from pulsemark.schemas import RAW_MESSAGE
 from pulsemark.session import run_folder
 from pulsemark.sources import store as S
-from pulsemark.sources.tables import LIVE_ANOMALIES, METRIC_CHANGES, METRIC_HISTORY, STORED_TABLES, read_parts
+from pulsemark.sources.tables import ANOMALY_LOG, LIVE_ANOMALIES, METRIC_CHANGES, METRIC_HISTORY, STORED_TABLES, read_parts
 from pulsemark.streaming.correct import start_corrections
+from pulsemark.streaming.detect import start_closing, start_detection
 from pulsemark.streaming.ingest import read_landing, start_ingest, start_quarantine
 
 T0 = datetime(2026, 3, 2, 0, 0)
@@ -133,3 +137,21 @@ def test_late_refused_records_are_quarantined_once(spark):
         spark.createDataFrame([row], RAW_MESSAGE).coalesce(1).write.mode("append").parquet(landing)
         start_quarantine(read_landing(spark, landing), store, f"{base}/ckpt", available_now=True).awaitTermination()
     assert sorted(r.kafka_offset for r in S.read_rejects(spark, store).collect()) == [1, 2]
+
+
+def test_detection_with_state_equals_the_backfill_of_closed_windows(spark):
+    store = run_folder(spark, "test-closed")
+    sla = spark.createDataFrame([("svc", 20.0)], "service string, sla_ms double")
+    # Made-up traffic: slow minutes and failing ones, some of them after a long silence.
+    minutes = [(m, 12, 900 if m % 17 == 3 else 10 + m % 5, 6 if m % 13 == 5 else m % 2) for m in [*range(0, 70), *range(150, 175)]]
+    for start in range(0, len(minutes), 19):
+        rows = [r for m, count, latency, errors in minutes[start: start + 19] for r in telemetry(m, count, latency, errors, 100 * m)]
+        spark.createDataFrame(rows, RAW_MESSAGE).coalesce(1).write.mode("append").parquet(f"{store}/landing")
+        start_closing(spark, f"{store}/landing", store, f"{store}/close", available_now=True).awaitTermination()
+        start_detection(spark, store, f"{store}/detect", sla, available_now=True).awaitTermination()
+    windows = metrics.assign_metric_ids(metrics.window_metrics(parse.parse_events(spark.read.parquet(f"{store}/landing"))))
+    shown = ["id", "window_start", "service", "anomaly_type", "severity", "description"]
+    closed = T0 + timedelta(minutes=minutes[-1][0] - 2)
+    expected = {tuple(r) for r in detect.backfill_anomalies(windows, sla).filter(F.col("window_end") <= closed).select(shown).collect()}
+    found = [tuple(r) for r in S.read(spark, store, ANOMALY_LOG).filter(F.col("window_end") <= closed).select(shown).collect()]
+    assert len(found) == len(set(found)) > 8 and set(found) == expected

@@ -106,11 +106,14 @@ def rewrite_days(spark: SparkSession, folder: str, name: str, rows: DataFrame, d
 
 def _empty(spark: SparkSession, folder: str, name: str, days: set) -> None:
     """Leave no row in `days` of a table."""
-    nothing = read_parts(spark, folder, name).drop(PARTITION_COLUMN).limit(0).schema
+    if not days:
+        return
+    schema = read_parts(spark, folder, name).drop(PARTITION_COLUMN).schema
+    nothing = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).coalesce(1)
 
     def overwrite(day) -> None:
-        (spark.createDataFrame([], nothing).write.mode("overwrite")
-         .parquet(f"{table_path(folder, name)}/{PARTITION_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}"))
+        nothing.write.mode("overwrite").parquet(
+            f"{table_path(folder, name)}/{PARTITION_COLUMN}={day or '__HIVE_DEFAULT_PARTITION__'}")
 
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(overwrite, days))

@@ -5,15 +5,17 @@ tables serve a word each.  A new table orders from the restaurant that all
 words share, where the order is a customer in turn, and which itself orders
 from a uniform distribution over the words of the training texts and one
 outcome for all unknown words.  How many tables serve each word is sampled by
-Gibbs; probabilities follow from the average numbers, and add up to one.
+Gibbs.  A word's probability is the average of those that the samples predict.
 
 Texts are tokenized once, into written chunks of many texts with their own
 numbering of words.  The model is spread over nodes, whose number grows with
 the corpus.  Each pair of words in a row, and each word, has a node by its
-hash, so a frequent word's restaurant is spread over all nodes.  In a sweep,
-nodes seat the customers of their pairs, and send the tables of each word to
-the word's node, which seats these in the shared restaurant and answers.  A
-pair seen once always has one table, so only the others take part in sweeps.
+hash, so a frequent word's restaurant is spread over all nodes.  In a round,
+nodes seat the customers of their pairs in a few sweeps, during which they know
+the other nodes' tables as they were at its start, and send the tables of each
+word to the word's node, which seats these in the shared restaurant and answers.
+A pair seen once always has one table, so only the others take part.  A round's
+files replace those of the one before it.
 """
 
 from __future__ import annotations
@@ -31,17 +33,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemark.llm.text import map_texts, slices, utf8
-from pulsemark.session import run_folder
+from pulsemark.session import remove_folder, run_folder
 
 #: Stands for the end of a text; no word is empty.
 END = b""
 CHUNK_BYTES = 16 << 20
 #: Tokens of the corpus for each node of the model.
 NODE_TOKENS = 2 << 20
+#: `seat` relies on this discount.
 DISCOUNT, CONCENTRATION = 0.5, 1.0
-BURN_IN, SAMPLES, SEED = 10, 10, 2
-#: What nodes and chunks send each other: arrays of a kind.
-MAIL = "to long, sender long, kind string, data binary"
+#: Rounds before the first sample, samples (one for each later round), and sweeps in a round.
+BURN_IN, SAMPLES, SWEEPS, SEED = 3, 3, 3, 2
+DRAWN_AT_ONCE = 1 << 20
+#: What nodes and chunks send each other: arrays of a kind, or an amount to be summed up.
+MAIL = "to long, sender long, kind string, data binary, amount long"
 
 
 def _hash(words: list[bytes]) -> np.ndarray:
@@ -96,7 +101,9 @@ def tokenize(docs: DataFrame, training: Column, text: str = "text", key: str = "
 def _mail(rows: list[tuple]) -> pa.Table:
     to, sender, kind, data = zip(*rows) if rows else ((), (), (), ())
     return pa.table([pa.array(to, pa.int64()), pa.array(sender, pa.int64()), pa.array(kind, pa.string()),
-                     pa.array([pickle.dumps(d, 5) for d in data], pa.binary())], ["to", "sender", "kind", "data"])
+                     pa.array([None if isinstance(d, int) else pickle.dumps(d, 5) for d in data], pa.binary()),
+                     pa.array([d if isinstance(d, int) else None for d in data], pa.int64())],
+                    ["to", "sender", "kind", "data", "amount"])
 
 
 def _read(mail: pa.Table) -> dict[str, dict[int, tuple]]:
@@ -157,7 +164,8 @@ def _count(nodes: int) -> Callable:
         node, found = key[0].as_py(), _read(mail)
         words, place = np.unique(_joined(w for w, _ in found["words"].values()), return_inverse=True)
         n = np.bincount(place, _joined(c for _, c in found["words"].values()), len(words)).astype(np.int64)
-        out, start = [(node, node, "vocabulary", (words, n))], 0
+        out, start = [(node, node, "vocabulary", (words, n)), (node, node, "all tokens", int(n.sum())),
+                      (node, node, "all words", int((n > 0).sum()))], 0
         for chunk, (asked, _) in found["words"].items():
             out.append((node, chunk, "asked words", (place[start: start + len(asked)].astype(np.int32),)))
             start += len(asked)
@@ -202,21 +210,36 @@ def _settle(key: tuple, mail: pa.Table) -> pa.Table:
     return _mail([(node, node, "home", (served, opened, places, found["vocabulary"][node][1] > 0))])
 
 
-def seat(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables that `customers` of one dish take when they come in one after the other.
-
-    `strength` is the weight of a new table.  Customers beyond the first few
-    come in runs of an eighth of those seated, within which the chance holds still."""
-    seated, tables = np.minimum(customers, 1), np.minimum(customers, 1)
-    while (left := customers - seated).any():
-        coming = np.minimum(left, np.maximum(1, seated // 8))
-        new = strength / np.maximum(strength + seated - discount * tables, 1e-300)
-        tables = tables + rng.binomial(coming, np.clip(new, 0, 1))
-        seated = seated + coming
+def seat(customers: np.ndarray, others: np.ndarray, order: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Draw how many tables the `customers` of each dish take, given the number
+    of `others`, tables of other dishes in the same restaurant, and the chance
+    that a new table orders the dish.
+
+    With a discount of a half, all ways to seat n customers at t + 1 tables weigh
+    4 (n - t) / ((2n - t - 1) t) times those at t tables.  The chances so have one
+    peak, and only numbers within eight deviations of it are looked at."""
+    tables = np.minimum(customers, 1)
+    some = np.flatnonzero(customers > 1)
+    n, first, p = customers[some].astype(float), CONCENTRATION + DISCOUNT * others[some], order[some]
+    b, c = 2 * n - 1 - 4 * p * (n * DISCOUNT - first), 4 * p * n * first
+    peak = np.clip(2 * c / (b + np.sqrt(np.maximum(b * b - 4 * (1 - 4 * p * DISCOUNT) * c, 0))), 1, n - 0.5)
+    bend = 1 / (n - peak) - 1 / (2 * n - peak - 1) + 1 / peak - DISCOUNT / (first + DISCOUNT * peak)
+    reach = 8 / np.sqrt(np.maximum(bend, 1 / n)) + 8
+    low = np.maximum(np.floor(peak - reach), 1)
+    width = np.exp2(np.ceil(np.log2(np.minimum(np.ceil(peak + reach), n) - low + 1))).astype(np.int64)
+    for w in np.unique(width):
+        rows = np.flatnonzero(width == w)
+        for at in np.array_split(rows, 1 + len(rows) * w // DRAWN_AT_ONCE):
+            t, m = low[at, None] + np.arange(w - 1), n[at, None]
+            with np.errstate(divide="ignore"):
+                more = np.log(np.maximum(m - t, 0) / ((2 * m - t - 1) * t).clip(1) * (first[at, None] + DISCOUNT * t) * 4 * p[at, None])
+            weight = np.concatenate([np.zeros((len(at), 1)), more.cumsum(axis=1)], axis=1)
+            chance = np.exp(weight - weight.max(axis=1, keepdims=True)).cumsum(axis=1)
+            tables[some[at]] = low[at] + (chance <= rng.random((len(at), 1)) * chance[:, -1:]).sum(axis=1)
     return tables
 
 
-def _seat_shared(sweep: int, all_tables: int, outcomes: int) -> Callable:
+def _seat_shared(turn: int, all_tables: int, outcomes: int) -> Callable:
     """Seat the tables of all restaurants as customers of the shared one."""
     def run(key: tuple, home: pa.Table, mail: pa.Table) -> pa.Table:
         if not home.num_rows:
@@ -226,19 +249,23 @@ def _seat_shared(sweep: int, all_tables: int, outcomes: int) -> Callable:
         for sender, parts in found["several"].items():
             served[places[sender]] += parts[-2]
             opened[places[sender]] += parts[-1]
-        tables, total = found["shared"].get(node, (known.astype(np.int64), np.zeros((3, len(served)))))
-        strength = (CONCENTRATION + DISCOUNT * (all_tables - tables)) / outcomes
-        tables = seat(served, strength, DISCOUNT, np.random.default_rng([SEED, sweep, node, 0]))
-        if sweep > BURN_IN:
-            total = total + np.stack([served, tables, opened]) / SAMPLES
-        return _mail([(node, node, "shared", (tables, total)),
-                      (node, node, "sums", (int(served.sum()), int(tables.sum()), total[:2].sum(axis=1).tolist())),
-                      *((sender, node, "orders", (served[at] - DISCOUNT * tables[at], opened[at])) for sender, at in places.items())])
+        tables, samples = found["shared"].get(node, (known.astype(np.int64), []))
+        rng = np.random.default_rng([SEED, turn, node, 0])
+        now, order = all_tables, np.full(len(served), 1 / outcomes)
+        for _ in range(SWEEPS):
+            seated = seat(served, now - tables, order, rng)
+            now, tables = now + int(seated.sum() - tables.sum()), seated
+        order = (served - DISCOUNT * tables).astype(np.float32)
+        if turn > BURN_IN:
+            samples = [*samples, (order, opened.astype(np.float32))]
+        return _mail([(node, node, "shared", (tables, samples)),
+                      (node, node, "all customers", int(served.sum())), (node, node, "all tables", int(tables.sum())),
+                      *((sender, node, "orders", (order[at], opened[at].astype(np.int32))) for sender, at in places.items())])
 
     return run
 
 
-def _seat_pairs(sweep: int, customers: int, all_tables: int, outcomes: int) -> Callable:
+def _seat_pairs(turn: int, customers: int, all_tables: int, outcomes: int) -> Callable:
     """Seat the customers of each pair, given where all others sit."""
     def run(key: tuple, seats: pa.Table, mail: pa.Table) -> pa.Table:
         if not seats.num_rows:
@@ -248,11 +275,17 @@ def _seat_pairs(sweep: int, customers: int, all_tables: int, outcomes: int) -> C
         order, opened = np.zeros(size), np.zeros(size, np.int64)
         for home, (a, b) in homes.items():
             order[a:b], opened[a:b] = found["orders"][home]
-        order = (order + (CONCENTRATION + DISCOUNT * all_tables) / outcomes) / (CONCENTRATION + customers)
+        new = (CONCENTRATION + DISCOUNT * all_tables) / outcomes
         tables, total = found["tables"].get(node, (np.ones(len(n), np.int32), np.zeros(len(n), np.float32)))
-        strength = (CONCENTRATION + DISCOUNT * (opened[context] - tables)) * order[word]
-        tables = seat(n, strength, DISCOUNT, np.random.default_rng([SEED, sweep, node, 1])).astype(np.int32)
-        if sweep >= BURN_IN:
+        rng, now = np.random.default_rng([SEED, turn, node, 1]), customers
+        for _ in range(SWEEPS):
+            chance = np.maximum(order + new, new) / (CONCENTRATION + now)
+            seated = seat(n, opened[context] - tables, chance[word], rng)
+            more, tables = seated - tables, seated
+            order += np.bincount(word, more, size)
+            opened += np.bincount(context, more, size).astype(np.int64)
+            now += int(more.sum())
+        if turn >= BURN_IN:
             total = total + tables.astype(np.float32) / SAMPLES
         served, opened = (np.bincount(x, tables, size).astype(np.int32) for x in (word, context))
         return _mail([(node, node, "tables", (tables, total)),
@@ -267,10 +300,10 @@ def _answer(key: tuple, mail: pa.Table) -> pa.Table:
     (counts,), (_, n) = found["counts"][node], found["vocabulary"][node]
     seated = counts - DISCOUNT * (counts > 0)
     seated[counts > 1] = counts[counts > 1] - DISCOUNT * found["tables"][node][1]
-    served, tables, opened = found["shared"][node][1]
-    order = served - DISCOUNT * tables
+    samples = found["shared"][node][1]
     return _mail([*((chunk, node, "pairs", (seated[at].astype(np.float32),)) for chunk, (at,) in found["asked pairs"].items()),
-                  *((chunk, node, "words", (n[at], opened[at], order[at])) for chunk, (at,) in found["asked words"].items())])
+                  *((chunk, node, "words", (n[at], np.array([[order[at], opened[at]] for order, opened in samples])))
+                    for chunk, (at,) in found["asked words"].items())])
 
 
 def train(chunks: DataFrame) -> tuple[DataFrame, dict]:
@@ -278,41 +311,45 @@ def train(chunks: DataFrame) -> tuple[DataFrame, dict]:
     spark, folder = chunks.sparkSession, run_folder(chunks.sparkSession, "restaurants")
 
     def written(mail: DataFrame, name: str) -> DataFrame:
-        mail.write.partitionBy("kind").parquet(f"{folder}/{name}")
-        return spark.read.schema(MAIL).parquet(f"{folder}/{name}").select("to", "sender", "kind", "data")
+        mail.write.partitionBy("kind").option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.schema(MAIL).parquet(f"{folder}/{name}").select("to", "sender", "kind", "data", "amount")
 
     def of(mail: DataFrame, *kinds: str) -> DataFrame:
         return mail.filter(F.col("kind").isin(*kinds))
 
+    def total(mail: DataFrame, *kinds: str) -> list[int]:
+        sums = dict(of(mail, *kinds).groupBy("kind").agg(F.sum("amount")).collect())
+        return [sums.get(k, 0) for k in kinds]
+
     size = chunks.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
     nodes = 1 + size // 4 // NODE_TOKENS
     asked = chunks.select("chunk", "training", "sizes", "tokens", "words", "counts").mapInArrow(_ask(nodes), MAIL)
     counted = written(asked.groupBy("to").applyInArrow(_count(nodes), MAIL), "counted")
     fixed = written(of(counted, "vocabulary", "single", "several").groupBy("to").applyInArrow(_settle, MAIL), "homes")
-    # With no fewer partitions than a shuffle has, what stays at a node isn't sent again in each sweep.
+    # With no fewer partitions than a shuffle has, what stays at a node isn't sent again in each round.
     parts = max(nodes, int(spark.conf.get("spark.sql.shuffle.partitions")))
     homes, seats = (t.repartition(parts, "to").persist() for t in (fixed, of(counted, "seats")))
-    tokens = words = 0
-    for row in of(counted, "vocabulary").select("data").toLocalIterator():
-        n = pickle.loads(row.data)[1]
-        tokens, words = tokens + int(n.sum()), words + int((n > 0).sum())
-    all_tables, outcomes, tables, shared = words, words + 1, of(counted, "several"), None
-    for sweep in range(BURN_IN + SAMPLES + 1):
+    tokens, words = total(counted, "all tokens", "all words")
+    all_tables, outcomes, tables, shared, samples = words, words + 1, of(counted, "several"), None, []
+    for turn in range(BURN_IN + SAMPLES + 1):
         mail = tables if shared is None else of(tables, "several").union(of(shared, "shared"))
         shared = written(homes.groupBy("to").cogroup(mail.groupBy("to")).applyInArrow(
-            _seat_shared(sweep, all_tables, outcomes), MAIL), f"shared-{sweep}")
-        sums = [pickle.loads(r.data) for r in of(shared, "sums").collect()]
-        customers, all_tables = sum(s[0] for s in sums), sum(s[1] for s in sums)
-        if sweep < BURN_IN + SAMPLES:
+            _seat_shared(turn, all_tables, outcomes), MAIL), f"shared-{turn}")
+        customers, all_tables = total(shared, "all customers", "all tables")
+        if turn > BURN_IN:
+            samples.append((customers, (CONCENTRATION + DISCOUNT * all_tables) / outcomes))
+        if turn:
+            remove_folder(spark, f"{folder}/shared-{turn - 1}")
+        if turn < BURN_IN + SAMPLES:
             mail = of(shared, "orders").union(of(tables, "tables"))
             tables = written(seats.groupBy("to").cogroup(mail.groupBy("to")).applyInArrow(
-                _seat_pairs(sweep, customers, all_tables, outcomes), MAIL), f"tables-{sweep}")
+                _seat_pairs(turn, customers, all_tables, outcomes), MAIL), f"tables-{turn}")
+            if turn:
+                remove_folder(spark, f"{folder}/tables-{turn - 1}")
     homes.unpersist()
     seats.unpersist()
     known = of(counted, "counts", "vocabulary", "asked pairs", "asked words").union(of(tables, "tables")).union(of(shared, "shared"))
-    return known.groupBy("to").applyInArrow(_answer, MAIL), {
-        "nodes": nodes, "tokens": tokens, "words": words, "customers": sum(s[2][0] for s in sums),
-        "new": (CONCENTRATION + DISCOUNT * sum(s[2][1] for s in sums)) / outcomes}
+    return known.groupBy("to").applyInArrow(_answer, MAIL), {"nodes": nodes, "tokens": tokens, "words": words, "samples": samples}
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -334,13 +371,17 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
         tokens = np.frombuffer(row["tokens"].as_buffer(), "<u4")
         words = row["words"].values.to_numpy()
         contexts, nexts, place = _pairs(tokens)
-        counts, opened, order, seated = np.zeros(len(words), np.int64), np.zeros(len(words)), np.zeros(len(words)), np.zeros(len(nexts))
+        counts, seated = np.zeros(len(words), np.int64), np.zeros(len(nexts))
+        samples = np.zeros((SAMPLES, 2, len(words)), np.float32)
         for node, at in _deal(words, sums["nodes"]):
-            counts[at], opened[at], order[at] = found["words"][node]
+            counts[at], samples[:, :, at] = found["words"][node]
         for node, at in _deal(_pair_keys(words[contexts], words[nexts]), sums["nodes"]):
             seated[at] = found["pairs"][node][0]
-        order = (order + sums["new"]) / (CONCENTRATION + sums["customers"])
-        chance = (seated + (CONCENTRATION + DISCOUNT * opened[contexts]) * order[nexts]) / (CONCENTRATION + counts[contexts])
+        chance = seated
+        for (order, opened), (customers, new) in zip(samples, sums["samples"]):
+            order = (order + new) / (CONCENTRATION + customers)
+            chance += (CONCENTRATION + DISCOUNT * opened[contexts]) * order[nexts] / SAMPLES
+        chance /= CONCENTRATION + counts[contexts]
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         add = lambda values: np.add.reduceat(values, starts)
         base = np.log10((counts + 1) / (sums["tokens"] + sums["words"] + 1))

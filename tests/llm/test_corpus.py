@@ -157,10 +157,37 @@ def test_restaurants_give_probabilities(docs, monkeypatch, node_tokens):
     answers, sums = pitman_yor.train(pitman_yor.tokenize(table, F.lit(True)))
     found = [(r.kind, pickle.loads(r.data)) for r in answers.collect()]
     seated = sum(float(d[0].sum()) for kind, d in found if kind == "pairs")
-    n, opened, order = (np.concatenate([d[i] for kind, d in found if kind == "words"]) for i in range(3))
+    n = np.concatenate([d[0] for kind, d in found if kind == "words"])
+    samples = np.concatenate([d[1] for kind, d in found if kind == "words"], axis=2)
     assert (sums["nodes"] > 1) == (node_tokens == 40) and n.sum() == sums["tokens"] and len(n) == sums["words"]
-    assert order.sum() + sums["new"] * (len(n) + 1) == pytest.approx(pitman_yor.CONCENTRATION + sums["customers"])
-    assert seated + pitman_yor.DISCOUNT * opened.sum() == pytest.approx(sums["tokens"], rel=1e-5)
+    assert len(samples) == len(sums["samples"]) == pitman_yor.SAMPLES
+    for (order, _), (customers, new) in zip(samples, sums["samples"]):
+        assert order.sum() + new * (len(n) + 1) == pytest.approx(pitman_yor.CONCENTRATION + customers)
+    assert seated + pitman_yor.DISCOUNT * samples[:, 1].mean(axis=0).sum() == pytest.approx(sums["tokens"], rel=1e-5)
+
+
+def test_tables_are_drawn_as_by_seating_one_customer_after_the_other():
+    customers, order, rounds = [12, 3], [0.3, 0.05], 6000
+    rng = np.random.default_rng(1)
+    tables = [[n] for n in customers]
+    plain = np.zeros(2)
+    for _ in range(rounds):
+        for dish, n in enumerate(customers):
+            for _ in range(n):
+                sizes = tables[dish]
+                sizes[rng.choice(len(sizes), p=np.array(sizes) / sum(sizes))] -= 1
+                sizes[:] = [s for s in sizes if s]
+                new = (pitman_yor.CONCENTRATION + pitman_yor.DISCOUNT * sum(map(len, tables))) * order[dish]
+                weights = np.array([*(s - pitman_yor.DISCOUNT for s in sizes), new])
+                at = rng.choice(len(weights), p=weights / weights.sum())
+                sizes[at:at + 1] = [sizes[at] + 1] if at < len(sizes) else [1]
+        plain += [len(t) / rounds for t in tables]
+    drawn, total = np.ones((2, 2000), np.int64), np.zeros(2)
+    for _ in range(20):
+        for dish, n in enumerate(customers):
+            drawn[dish] = pitman_yor.seat(np.full(2000, n), drawn[1 - dish], np.full(2000, order[dish]), rng)
+        total += drawn.mean(axis=1) / 20
+    assert total == pytest.approx(plain, rel=0.03)
 
 
 def test_rule_statistics(docs, empty):

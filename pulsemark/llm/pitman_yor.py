@@ -43,7 +43,7 @@ NODE_TOKENS = 2 << 20
 #: `seat` relies on this discount.
 DISCOUNT, CONCENTRATION = 0.5, 1.0
 #: Rounds before the first sample, samples (one for each later round), and sweeps in a round.
-BURN_IN, SAMPLES, SWEEPS, SEED = 3, 3, 3, 2
+BURN_IN, SAMPLES, SWEEPS, SEED = 2, 3, 2, 2
 DRAWN_AT_ONCE = 1 << 20
 #: What nodes and chunks send each other: arrays of a kind, or an amount to be summed up.
 MAIL = "to long, sender long, kind string, data binary, amount long"
@@ -53,6 +53,15 @@ def _hash(words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
 
 
+def _planes(codes: np.ndarray) -> bytes:
+    """Codes with all their low bytes first, which pack better."""
+    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _codes(planes: pa.BinaryScalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part, serial = TaskContext.get().partitionId(), count()
 
@@ -65,7 +74,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.bincount(codes[np.repeat(trained, lengths)], minlength=len(code))
         return pa.RecordBatch.from_arrays([
             pa.array([part << 32 | next(serial)]), pa.array([list(chain.from_iterable(keys))], pa.list_(key_type)),
-            pa.array([trained.tolist()]), pa.array([lengths.astype("<i4").tobytes()]), pa.array([codes.astype("<u4").tobytes()]),
+            pa.array([trained.tolist()]), pa.array([lengths.astype("<i4").tobytes()]), pa.array([_planes(codes)]),
             pa.array([_hash(list(code))]), pa.array([counts])], ["chunk", "keys", "training", "sizes", "tokens", "words", "counts"])
 
     code, keys, training, sizes, tokens = start()
@@ -94,7 +103,7 @@ def tokenize(docs: DataFrame, training: Column, text: str = "text", key: str = "
     schema = (f"chunk long, keys array<{kind}>, training array<boolean>, sizes binary, tokens binary, "
               "words array<long>, counts array<long>")
     path = f"{run_folder(docs.sparkSession, 'chunks')}/table"
-    map_texts(rows, _chunks, schema).write.parquet(path)
+    map_texts(rows, _chunks, schema).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -146,7 +155,7 @@ def _ask(nodes: int) -> Callable:
         for batch in batches:
             for chunk, training, sizes, tokens, words, counts in zip(*batch.columns):
                 words, counts = words.values.to_numpy(), counts.values.to_numpy()
-                contexts, nexts, place = _pairs(np.frombuffer(tokens.as_buffer(), "<u4"))
+                contexts, nexts, place = _pairs(_codes(tokens))
                 learnt = np.repeat(training.values.to_numpy(zero_copy_only=False), np.frombuffer(sizes.as_buffer(), "<i4"))
                 n = np.bincount(place[learnt], minlength=len(nexts)).astype(np.int32)
                 contexts, nexts, chunk = words[contexts], words[nexts], chunk.as_py()
@@ -221,19 +230,25 @@ def seat(customers: np.ndarray, others: np.ndarray, order: np.ndarray, rng: np.r
     tables = np.minimum(customers, 1)
     some = np.flatnonzero(customers > 1)
     n, first, p = customers[some].astype(float), CONCENTRATION + DISCOUNT * others[some], order[some]
-    b, c = 2 * n - 1 - 4 * p * (n * DISCOUNT - first), 4 * p * n * first
-    peak = np.clip(2 * c / (b + np.sqrt(np.maximum(b * b - 4 * (1 - 4 * p * DISCOUNT) * c, 0))), 1, n - 0.5)
-    bend = 1 / (n - peak) - 1 / (2 * n - peak - 1) + 1 / peak - DISCOUNT / (first + DISCOUNT * peak)
-    reach = 8 / np.sqrt(np.maximum(bend, 1 / n)) + 8
-    low = np.maximum(np.floor(peak - reach), 1)
-    width = np.exp2(np.ceil(np.log2(np.minimum(np.ceil(peak + reach), n) - low + 1))).astype(np.int64)
+    low, high = np.ones(len(n)), n.copy()
+    many = np.flatnonzero(n > 16)
+    m, f, q = n[many], first[many], p[many]
+    b, c = 2 * m - 1 - 4 * q * (m * DISCOUNT - f), 4 * q * m * f
+    peak = np.clip(2 * c / (b + np.sqrt(np.maximum(b * b - 4 * (1 - 4 * q * DISCOUNT) * c, 0))), 1, m - 0.5)
+    bend = 1 / (m - peak) - 1 / (2 * m - peak - 1) + 1 / peak - DISCOUNT / (f + DISCOUNT * peak)
+    reach = 8 / np.sqrt(np.maximum(bend, 1 / m)) + 8
+    low[many], high[many] = np.maximum(np.floor(peak - reach), 1), np.minimum(np.ceil(peak + reach), m)
+    width = np.exp2(np.ceil(np.log2(high - low + 1))).astype(np.int64)
     for w in np.unique(width):
         rows = np.flatnonzero(width == w)
         for at in np.array_split(rows, 1 + len(rows) * w // DRAWN_AT_ONCE):
             t, m = low[at, None] + np.arange(w - 1), n[at, None]
+            times = np.maximum(m - t, 0) / ((2 * m - t - 1) * t).clip(1) * (first[at, None] + DISCOUNT * t) * 4 * p[at, None]
+            if w == 2:
+                tables[some[at]] = 1 + (rng.random(len(at)) * (1 + times[:, 0]) > 1)
+                continue
             with np.errstate(divide="ignore"):
-                more = np.log(np.maximum(m - t, 0) / ((2 * m - t - 1) * t).clip(1) * (first[at, None] + DISCOUNT * t) * 4 * p[at, None])
-            weight = np.concatenate([np.zeros((len(at), 1)), more.cumsum(axis=1)], axis=1)
+                weight = np.concatenate([np.zeros((len(at), 1)), np.log(times).cumsum(axis=1)], axis=1)
             chance = np.exp(weight - weight.max(axis=1, keepdims=True)).cumsum(axis=1)
             tables[some[at]] = low[at] + (chance <= rng.random((len(at), 1)) * chance[:, -1:]).sum(axis=1)
     return tables
@@ -309,6 +324,8 @@ def _answer(key: tuple, mail: pa.Table) -> pa.Table:
 def train(chunks: DataFrame) -> tuple[DataFrame, dict]:
     """Learn from all training texts of `chunks`; returns what each chunk needs to know, and sums over the corpus."""
     spark, folder = chunks.sparkSession, run_folder(chunks.sparkSession, "restaurants")
+    # What a finished step has shuffled is written by then, and only takes up disk.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
     def written(mail: DataFrame, name: str) -> DataFrame:
         mail.write.partitionBy("kind").option("compression", "zstd").parquet(f"{folder}/{name}")
@@ -348,6 +365,9 @@ def train(chunks: DataFrame) -> tuple[DataFrame, dict]:
                 remove_folder(spark, f"{folder}/tables-{turn - 1}")
     homes.unpersist()
     seats.unpersist()
+    for name in ("homes", *(f"counted/kind={kind}" for kind in ("seats", "single", "several"))):
+        remove_folder(spark, f"{folder}/{name}")
+    counted = spark.read.schema(MAIL).parquet(f"{folder}/counted").select(*counted.columns)
     known = of(counted, "counts", "vocabulary", "asked pairs", "asked words").union(of(tables, "tables")).union(of(shared, "shared"))
     return known.groupBy("to").applyInArrow(_answer, MAIL), {"nodes": nodes, "tokens": tokens, "words": words, "samples": samples}
 
@@ -368,7 +388,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
     def run(_: tuple, whole: pa.Table, mail: pa.Table) -> pa.Table:
         row, found = {n: whole.column(n)[0] for n in whole.column_names}, _read(mail)
         sizes = np.frombuffer(row["sizes"].as_buffer(), "<i4")
-        tokens = np.frombuffer(row["tokens"].as_buffer(), "<u4")
+        tokens = _codes(row["tokens"])
         words = row["words"].values.to_numpy()
         contexts, nexts, place = _pairs(tokens)
         counts, seated = np.zeros(len(words), np.int64), np.zeros(len(nexts))

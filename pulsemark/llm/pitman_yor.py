@@ -45,6 +45,8 @@ DISCOUNT, CONCENTRATION = 0.5, 1.0
 #: Rounds before the first sample, samples (one for each later round), and sweeps in a round.
 BURN_IN, SAMPLES, SWEEPS, SEED = 2, 3, 2, 2
 DRAWN_AT_ONCE = 1 << 20
+#: Pairs are sent to the nodes in so many parts, one after the other, since they take more room than the texts.
+PARTS = 2
 #: What nodes and chunks send each other: arrays of a kind, or an amount to be summed up.
 MAIL = "to long, sender long, kind string, data binary, amount long"
 
@@ -128,14 +130,21 @@ def _joined(parts: Iterator[np.ndarray]) -> np.ndarray:
 
 
 def _deal(keys: np.ndarray, nodes: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each node that has any of `keys`, and their places."""
-    node = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(nodes)
-    order = np.argsort(node, kind="stable")
-    ends = np.searchsorted(node[order], np.arange(nodes + 1).astype(np.uint64))
+    """Each node that has any of `keys`, and their places in ascending order of
+    the keys.  These are hashes, of which every node has an equal range."""
+    order = np.argsort(keys)
+    high = (keys[order].view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(32)
+    ends = np.searchsorted(high * np.uint64(nodes) >> np.uint64(32), np.arange(nodes + 1).astype(np.uint64))
     for i in np.flatnonzero(np.diff(ends)):
         yield int(i), order[ends[i]: ends[i + 1]]
 
 
+def _steps(places: np.ndarray) -> np.ndarray:
+    """Ascending places as the small steps between them; `cumsum` gives them back."""
+    steps = np.diff(places, prepend=0)
+    return steps.astype(np.min_scalar_type(int(steps.max(initial=0))))
+
+
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     c = contexts.view(np.uint64)
     return ((c ^ c >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93) + words.view(np.uint64)).view(np.int64)
@@ -149,8 +158,8 @@ def _pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF, place
 
 
-def _ask(nodes: int) -> Callable:
-    """Tell the nodes what a chunk has, which is also what it will need to know."""
+def _ask(nodes: int, part: int) -> Callable:
+    """Tell the nodes of a part what a chunk has, which is also what it will need to know."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, training, sizes, tokens, words, counts in zip(*batch.columns):
@@ -160,9 +169,11 @@ def _ask(nodes: int) -> Callable:
                 n = np.bincount(place[learnt], minlength=len(nexts)).astype(np.int32)
                 contexts, nexts, chunk = words[contexts], words[nexts], chunk.as_py()
                 for node, at in _deal(_pair_keys(contexts, nexts), nodes):
-                    yield from _mail([(node, chunk, "pairs", (contexts[at], nexts[at], n[at]))]).to_batches()
+                    if node % PARTS == part:
+                        yield from _mail([(node, chunk, "pairs", (contexts[at], nexts[at], n[at]))]).to_batches()
                 for node, at in _deal(words, nodes):
-                    yield from _mail([(node, chunk, "words", (words[at], counts[at]))]).to_batches()
+                    if node % PARTS == part:
+                        yield from _mail([(node, chunk, "words", (words[at], counts[at]))]).to_batches()
 
     return run
 
@@ -176,14 +187,14 @@ def _count(nodes: int) -> Callable:
         out, start = [(node, node, "vocabulary", (words, n)), (node, node, "all tokens", int(n.sum())),
                       (node, node, "all words", int((n > 0).sum()))], 0
         for chunk, (asked, _) in found["words"].items():
-            out.append((node, chunk, "asked words", (place[start: start + len(asked)].astype(np.int32),)))
+            out.append((node, chunk, "asked words", (_steps(place[start: start + len(asked)]),)))
             start += len(asked)
 
         contexts, nexts, seen = (_joined(p[i] for p in found["pairs"].values()) for i in range(3))
         _, first, place = np.unique(_pair_keys(contexts, nexts), return_index=True, return_inverse=True)
         n, start = np.bincount(place, seen, len(first)).astype(np.int64), 0
         for chunk, (asked, _, _) in found["pairs"].items():
-            out.append((node, chunk, "asked pairs", (place[start: start + len(asked)].astype(np.int32),)))
+            out.append((node, chunk, "asked pairs", (_steps(place[start: start + len(asked)]),)))
             start += len(asked)
         contexts, nexts = contexts[first], nexts[first]
         out.append((node, node, "counts", (n.astype(np.int32),)))
@@ -316,9 +327,13 @@ def _answer(key: tuple, mail: pa.Table) -> pa.Table:
     seated = counts - DISCOUNT * (counts > 0)
     seated[counts > 1] = counts[counts > 1] - DISCOUNT * found["tables"][node][1]
     samples = found["shared"][node][1]
-    return _mail([*((chunk, node, "pairs", (seated[at].astype(np.float32),)) for chunk, (at,) in found["asked pairs"].items()),
-                  *((chunk, node, "words", (n[at], np.array([[order[at], opened[at]] for order, opened in samples])))
-                    for chunk, (at,) in found["asked words"].items())])
+    samples = np.array([[order, opened] for order, opened in samples])
+    out = [(chunk, node, "pairs", (seated[steps.cumsum(dtype=np.int64)].astype(np.float32),))
+           for chunk, (steps,) in found["asked pairs"].items()]
+    for chunk, (steps,) in found["asked words"].items():
+        at = steps.cumsum(dtype=np.int64)
+        out.append((chunk, node, "words", (n[at], samples[:, :, at])))
+    return _mail(out)
 
 
 def train(chunks: DataFrame) -> tuple[DataFrame, dict]:
@@ -328,7 +343,7 @@ def train(chunks: DataFrame) -> tuple[DataFrame, dict]:
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
     def written(mail: DataFrame, name: str) -> DataFrame:
-        mail.write.partitionBy("kind").option("compression", "zstd").parquet(f"{folder}/{name}")
+        mail.write.mode("append").partitionBy("kind").option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(MAIL).parquet(f"{folder}/{name}").select("to", "sender", "kind", "data", "amount")
 
     def of(mail: DataFrame, *kinds: str) -> DataFrame:
@@ -340,8 +355,9 @@ def train(chunks: DataFrame) -> tuple[DataFrame, dict]:
 
     size = chunks.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
     nodes = 1 + size // 4 // NODE_TOKENS
-    asked = chunks.select("chunk", "training", "sizes", "tokens", "words", "counts").mapInArrow(_ask(nodes), MAIL)
-    counted = written(asked.groupBy("to").applyInArrow(_count(nodes), MAIL), "counted")
+    for part in range(PARTS):
+        asked = chunks.select("chunk", "training", "sizes", "tokens", "words", "counts").mapInArrow(_ask(nodes, part), MAIL)
+        counted = written(asked.groupBy("to").applyInArrow(_count(nodes), MAIL), "counted")
     fixed = written(of(counted, "vocabulary", "single", "several").groupBy("to").applyInArrow(_settle, MAIL), "homes")
     # With no fewer partitions than a shuffle has, what stays at a node isn't sent again in each round.
     parts = max(nodes, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -45,7 +45,8 @@ DISCOUNT, CONCENTRATION = 0.5, 1.0
 #: Rounds before the first sample, samples (one for each later round), and sweeps in a round.
 BURN_IN, SAMPLES, SWEEPS, SEED = 2, 3, 2, 2
 DRAWN_AT_ONCE = 1 << 20
-#: Pairs are sent to the nodes in so many parts, one after the other, since they take more room than the texts.
+#: Pairs are sent to the nodes, and answers to the chunks, in so many parts one after the other, as they take
+#: more room than the texts.
 PARTS = 2
 #: What nodes and chunks send each other: arrays of a kind, or an amount to be summed up.
 MAIL = "to long, sender long, kind string, data binary, amount long"
@@ -425,6 +426,12 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
                          pa.array(add((counts > 0).astype(np.int64)[tokens])), pa.array(np.full(len(sizes), sums["tokens"])),
                          pa.array(add(base[tokens])), pa.array(add(np.log10(chance)[place]))], names)
 
+    schema = (f"`{key}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, "
+              "base_score double, score double")
+    path = f"{run_folder(docs.sparkSession, 'scores')}/table"
     texts = chunks.select("chunk", "keys", "training", "sizes", "tokens", "words")
-    return texts.groupBy("chunk").cogroup(answers.groupBy("to")).applyInArrow(
-        run, f"`{key}` {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    for part in range(PARTS):
+        mine = lambda chunk: F.pmod(F.xxhash64(chunk), F.lit(PARTS)) == part
+        texts.filter(mine("chunk")).groupBy("chunk").cogroup(answers.filter(mine("to")).groupBy("to")).applyInArrow(
+            run, schema).write.mode("append").parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)

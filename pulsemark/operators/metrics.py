@@ -46,16 +46,20 @@ def _shape(grouped: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
-def window_metrics(events: DataFrame, window: str = "1 minute") -> DataFrame:
+def window_metrics(events: DataFrame, window: str = "1 minute", zero_as_null: bool = False) -> DataFrame:
     """Per (window_start, service): request and error counts, error rate,
     mean latency and approximate p50/p95/p99.
 
     Windows are `[start, start + window)` aligned to the epoch in UTC.  Works
     on batch and streaming DataFrames; a stream must carry a watermark on
-    event_time for its state to be evicted.
+    event_time for its state to be evicted.  With `zero_as_null`, a percentile
+    of 0 is given as NULL.
     """
     grouped = events.groupBy(F.window("event_time", window).alias("window"), "service").agg(*_measures())
-    return _shape(grouped, "window_start", "window_end")
+    shaped = _shape(grouped, "window_start", "window_end")
+    if not zero_as_null:
+        return shaped
+    return shaped.withColumns({c: F.nullif(F.col(c), F.lit(0.0)) for c in MEASURES if c.startswith("p")})
 
 
 def window_metrics_keyed(events: DataFrame) -> DataFrame:

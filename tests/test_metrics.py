@@ -125,3 +125,11 @@ def test_late_audit_matches_brute_force(spark):
     for k, (n, l, d) in want.items():
         assert got[k][0] == n and got[k][1] == l and abs(got[k][2] - d) < 1e-6, k
     assert sum(v[1] for v in want.values()) > 0
+
+
+def test_a_percentile_of_zero_can_be_null(spark):
+    df = spark.sql("SELECT timestamp '2026-03-02 12:00:00' AS event_time, 'a' AS service, latency_ms, 0 AS is_error "
+                   "FROM VALUES (0), (0), (0), (9) AS t(latency_ms)")
+    assert tuple(window_metrics(df).first())[-3:] == (0.0, 9.0, 9.0)
+    row = window_metrics(df, zero_as_null=True).first()
+    assert tuple(row)[-3:] == (None, 9.0, 9.0) and row.avg_latency_ms == 2.25

@@ -36,7 +36,7 @@ SPACES = "\x20\t\n\v\f\r"
 SPACE = re.compile(r"[\x20\x09-\x0D]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: What announces an address or a credential that may be all letters.
-CUE = re.compile(r"\(at\)|password|token|secret|key|akia", re.IGNORECASE)
+CUE = re.compile(r"[(\[]at[)\]]|password|pwd|bearer|token|secret|key|akia", re.IGNORECASE)
 MARK = re.compile(rf"[0-9@=]|{CUE.pattern}", re.IGNORECASE)
 
 
@@ -81,12 +81,13 @@ def shape(word: str) -> str:
 
 def features(words: list[str]) -> list[list[str]]:
     """For each word, its shape, size and character classes, and the shapes beside it."""
-    shapes = [shape(w[:64])[:12] for w in words]
+    forms = [shape(w) for w in words]
+    shapes = [f[:12] for f in forms]
     sides = ["^", *shapes, "$"]
-    digits = [len(DIGIT.findall(w[:64])) for w in words]
-    return [[f"shape={s}", f"size={min(len(w), 40).bit_length()}", f"digits={min(d, 24)}", f"@={'@' in w}", f"=={'=' in w}",
-             f"mixed={sum(map(shape(w[:64]).count, 'Aa9')) > 6}", f"before={sides[i]}", f"after={sides[i + 2]}",
-             f"cue={words[i - 1].lower()[:12] if i else ''}", f"names={m[0].lower() if (m := CUE.search(w[:64])) else ''}"]
+    digits = [sum(map(w.count, "0123456789")) for w in words]
+    return [[f"shape={s}", f"size={min(len(w), 40).bit_length()}", f"digits={min(d, 24)}", f"mixed={sum(map(forms[i].count, 'Aa9')) > 6}",
+             f"@={'@' in w}", f"=={'=' in w}", f"link={'://' in w}", f"before={sides[i]}", f"after={sides[i + 2]}",
+             f"cue={words[i - 1].lower()[:12] if i else ''}", f"names={m[0].lower() if (m := CUE.search(w)) else ''}"]
             for i, (w, s, d) in enumerate(zip(words, shapes, digits))]
 
 

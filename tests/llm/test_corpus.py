@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -244,7 +245,9 @@ def test_field_is_right_on_unseen_examples(field):
 @pytest.mark.parametrize("data, kind", [
     # Made-up addresses and credentials.
     ("jane.doe (at) mail.example", "email"), ("password=correcthorsebattery", "secret"), ("api_key=qwhgfjdkslapeirutyvbncmx", "secret"),
-    ("secret: fbcadefbacdefabcdefabcde", "secret"), ('token = "abcdefabcdefabcdefabcdefabcdefab"', "secret")])
+    ("secret: fbcadefbacdefabcdefabcde", "secret"), ('token = "abcdefabcdefabcdefabcdefabcdefab"', "secret"),
+    ("jane [at] mail.example", "email"), ("pwd: correcthorsebat", "secret"), ("Bearer qwhgfjdkslapeirutyvbncmx", "secret"),
+    ("x" * 100 + "password=correcthorsebattery", "secret")])
 def test_data_without_digits_is_found(spark, field, data, kind):
     text = f"please write to us soon {data} and wait for the answer"
     found = private_data.find_private(spark.createDataFrame([(1, text)], "doc_id long, text string"), field).first()
@@ -253,6 +256,21 @@ def test_data_without_digits_is_found(spark, field, data, kind):
     assert start <= text.index(data) + 1 and text[start:end].strip('"') in (data, data.strip('"'))
 
 
+def test_harmless_words_are_left_alone(field):
+    texts = ["the bearer of good news came", "pwd prints the folder",
+             "see https://www.host.example/a-b/2019/11/some-long-title-of-a-page?id=123&x=4 for more"]
+    assert private_data.added_spans(texts, [[] for _ in texts], field) == [[], [], []]
+
+
+def test_words_far_from_marks_hold_nothing(sf001, field, monkeypatch):
+    texts = [t or "" for t in pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].to_pylist()]
+    texts += [f"{texts[0]} {made_up} {texts[1]}" for made_up in ("jane.doe (at) mail.example", "pwd: correcthorsebat", "(555) 010-2233")]
+    base = [private_data.base_spans(t) for t in texts]
+    near_marks = private_data.added_spans(texts, base, field)
+    monkeypatch.setattr(private_data, "windows", lambda text: [words] if (words := list(private_data.WORD.finditer(text))) else [])
+    assert near_marks == private_data.added_spans(texts, base, field) and sum(map(len, near_marks)) > 2
+
+
 def test_private_data_in_tables(docs, empty, field):
     found = by_id(private_data.find_private(docs, field))
     assert found[34].base_spans == "email:9:31,phone:35:52" and found[10].spans == ""

@@ -17,6 +17,7 @@ from pulsemark.sources.tables import ANOMALY_LOG, LIVE_ANOMALIES, METRIC_CHANGES
 from pulsemark.streaming.correct import start_corrections
 from pulsemark.streaming.detect import start_closing, start_detection
 from pulsemark.streaming.ingest import read_landing, start_ingest, start_quarantine
+from pulsemark.streaming.progress import BatchLog, read_batches
 
 T0 = datetime(2026, 3, 2, 0, 0)
 
@@ -155,3 +156,29 @@ def test_detection_with_state_equals_the_backfill_of_closed_windows(spark):
     expected = {tuple(r) for r in detect.backfill_anomalies(windows, sla).filter(F.col("window_end") <= closed).select(shown).collect()}
     found = [tuple(r) for r in S.read(spark, store, ANOMALY_LOG).filter(F.col("window_end") <= closed).select(shown).collect()]
     assert len(found) == len(set(found)) > 8 and set(found) == expected
+
+
+def test_dropped_events_and_bad_windows_are_logged_per_batch(spark):
+    store = run_folder(spark, "test-progress")
+    assert read_batches(spark, store).count() == 0
+    # Minutes of made-up events per run, in order of arrival; those of a minute below zero are slower than is believable.
+    arrivals = [[0, 1, 9], [2, 6, 7, 9, 5], [1, 1, 20, -3], [17, 16, 3, 30], [27]]
+    log = BatchLog(spark, store, "ingest_metrics")
+    spark.streams.addListener(log)
+    late, slow, newest = [], [], None
+    try:
+        for run, minutes in enumerate(arrivals):
+            rows = [r for i, m in enumerate(minutes) for r in telemetry(abs(m) + 40 * (m < 0), 2, 90_000 if m < 0 else 10, 0, 1000 * run + 10 * i)]
+            spark.createDataFrame(rows, RAW_MESSAGE).coalesce(1).write.mode("append").parquet(f"{store}/landing")
+            run_once(spark, f"{store}/landing", store, f"{store}/ckpt")
+            assert log.wait()
+            at = [abs(m) + 40 * (m < 0) for m in minutes]
+            late.append(2 * sum(newest is not None and m <= newest - 3 for m in at))
+            slow.append(sum(m < 0 for m in minutes))
+            newest = max(at + [newest or 0])
+    finally:
+        spark.streams.removeListener(log)
+    batches = read_batches(spark, store).filter("input_rows > 0").orderBy("batch_id").collect()
+    assert [r.input_rows for r in batches] == [2 * len(m) for m in arrivals]
+    assert [r.late_rows for r in batches] == late and sum(late) > 4
+    assert [r.outlier_count for r in batches] == slow and {r.null_count for r in batches} == {0}

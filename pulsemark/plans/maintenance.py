@@ -117,11 +117,14 @@ def retain_anomalies(spark: SparkSession, folder: str, as_of: datetime | int | N
 
 def expire(spark: SparkSession, store: str, at: int, keep: timedelta = RT.RETENTION) -> dict[str, tuple[int, int]]:
     """Delete expired rows from a store: summaries first, then anomalies,
-    then metrics.  Returns {table: (rows_before, rows_after)}."""
+    then metrics.  Returns {table: (rows_before, rows_after)}.
+
+    The feed of new anomalies loses its expired days too."""
     st, counts = Store(spark, store), {}
     counts[SUMMARY_LOG] = S.keep_rows(spark, store, SUMMARY_LOG, RT.retain_summaries(st.summary_log, at, keep))
     counts[ANOMALY_LOG] = S.keep_rows(spark, store, ANOMALY_LOG, RT.retain_anomalies(st.anomaly_log, st.summary_log, at, keep))
     counts[METRIC_HISTORY] = S.keep_rows(spark, store, METRIC_HISTORY, RT.retain_metrics(st.metric_history, at, keep))
+    S.trim_feed(spark, store, T.instant(at) - keep)
     return {name: counts[name] for name in STORED_TABLES}
 
 

@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemark.operators.merge import as_rows
-from pulsemark.sources.tables import (ANOMALY_LOG, COLUMNS, LIVE_ANOMALIES, METRIC_CHANGES, METRIC_HISTORY, PARTITION_COLUMN,
+from pulsemark.sources.tables import (ANOMALY_LOG, COLUMNS, LIVE_ANOMALIES, METRIC_CHANGES, METRIC_HISTORY, NEW_ANOMALIES, PARTITION_COLUMN,
                                       RECORD_KEY, RECOVERED, REJECTED, SCHEMAS, STORED_TABLES, SUMMARY_LOG, exists, read_parts, read_table, table_path)
 
 PARTITION_SOURCE = {METRIC_HISTORY: "window_start", ANOMALY_LOG: "window_start", SUMMARY_LOG: "created_at",
-                    LIVE_ANOMALIES: "window_start"}
+                    LIVE_ANOMALIES: "window_start", NEW_ANOMALIES: "window_start"}
 #: Rows for which a compacted day gets a file.
 FILE_ROWS = 2_000_000
 
@@ -57,8 +57,27 @@ def read(spark: SparkSession, folder: str, name: str, days: list | None = None)
 
 
 def append(name: str, df: DataFrame, folder: str) -> None:
-    """Append rows to stored table `name`."""
-    _with_day(name, df).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(table_path(folder, name))
+    """Append rows to stored table `name`.
+
+    Anomalies go to the feed of new ones first: a run that stops between the
+    two and is repeated may put them there twice, but leaves none out."""
+    for target in (NEW_ANOMALIES, name) if name == ANOMALY_LOG else (name,):
+        _with_day(target, df).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(table_path(folder, target))
+
+
+def fill_feed(spark: SparkSession, folder: str) -> None:
+    """Put stored anomalies into the feed of new ones where it lacks them."""
+    create_missing(spark, folder, (NEW_ANOMALIES,))
+    known = read(spark, folder, NEW_ANOMALIES).select("id")
+    missing = read(spark, folder, ANOMALY_LOG).join(known, "id", "left_anti").checkpoint()
+    _with_day(NEW_ANOMALIES, missing).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(table_path(folder, NEW_ANOMALIES))
+
+
+def trim_feed(spark: SparkSession, folder: str, before: Column) -> None:
+    """Empty the days of the feed of new anomalies that lie before the day of `before`."""
+    if exists(spark, table_path(folder, NEW_ANOMALIES)):
+        old = read_parts(spark, folder, NEW_ANOMALIES).filter(F.col(PARTITION_COLUMN) < F.to_date(before))
+        _empty(spark, folder, NEW_ANOMALIES, {r[0] for r in old.select(PARTITION_COLUMN).distinct().collect()})
 
 
 def upsert_metrics(spark: SparkSession, folder: str, new: DataFrame, created_at: Column) -> int:

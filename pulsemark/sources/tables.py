@@ -26,6 +26,9 @@ MODEL_REPLIES = "model_replies"
 #: Anomalies of a stream that corrects them as events arrive.
 LIVE_ANOMALIES = "live_anomalies"
 
+#: Anomalies as they were appended, for streams to read; only whole old days are ever emptied.
+NEW_ANOMALIES = "new_anomalies"
+
 #: Upserted metric windows that are not in the metric table yet, each with its version.
 METRIC_CHANGES = "metric_changes"
 #: Refused telemetry records, and the events recovered from some of them.
@@ -48,9 +51,10 @@ SUMMARY_COLUMNS = [
     "summary", "possible_causes", "affected_metrics", "llm_model",
 ]
 
-SCHEMAS = {METRIC_HISTORY: METRIC, ANOMALY_LOG: ANOMALY, SUMMARY_LOG: SUMMARY, LIVE_ANOMALIES: ANOMALY}
+SCHEMAS = {METRIC_HISTORY: METRIC, ANOMALY_LOG: ANOMALY, SUMMARY_LOG: SUMMARY, LIVE_ANOMALIES: ANOMALY,
+           NEW_ANOMALIES: ANOMALY}
 COLUMNS = {METRIC_HISTORY: METRIC_COLUMNS, ANOMALY_LOG: ANOMALY_COLUMNS, SUMMARY_LOG: SUMMARY_COLUMNS,
-           LIVE_ANOMALIES: ANOMALY_COLUMNS}
+           LIVE_ANOMALIES: ANOMALY_COLUMNS, NEW_ANOMALIES: ANOMALY_COLUMNS}
 
 
 def table_path(folder: str, name: str) -> str:

@@ -1,4 +1,4 @@
-"""Narration as its own stream over the anomaly table.
+"""Narration as its own stream over the feed of new anomalies.
 
 It runs apart from ingest, so a slow model never stalls the metrics stream.
 Each micro-batch holds newly appended anomalies; those without a summary get
@@ -19,10 +19,11 @@ from pulsemark.config import NarrationSettings
 from pulsemark.functions import time as T
 from pulsemark.operators import narrate as N
 from pulsemark.schemas import ANOMALY
+from pulsemark.session import checkpoint_dir
 from pulsemark.sources import store as S
-from pulsemark.sources.tables import ANOMALY_LOG, METRIC_HISTORY, SUMMARY_LOG, table_path
+from pulsemark.sources.tables import ANOMALY_LOG, METRIC_HISTORY, NEW_ANOMALIES, SUMMARY_LOG, table_path
 
-#: Ids of the anomalies that the stream has narrated, kept apart from the tables that retention shortens.
+#: Ids of the anomalies that the stream has narrated, so that one that the feed holds twice has one summary.
 NARRATED = "narrated_anomalies"
 
 
@@ -32,13 +33,14 @@ def narrate_batch(store: str, backend, settings: NarrationSettings = NarrationSe
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = spark.read.schema("anomaly_id long").parquet(table_path(store, NARRATED))
-        fresh = batch.select(*[f.name for f in ANOMALY.fields]).join(done, F.col("id") == done.anomaly_id, "left_anti").persist()
+        fresh = batch.select(*[f.name for f in ANOMALY.fields]).dropDuplicates(["id"]).join(
+            done, F.col("id") == done.anomaly_id, "left_anti").persist()
         try:
             if fresh.isEmpty():
                 return
             as_of = T.latest(fresh, "detected_at")
             summaries = S.read(spark, store, SUMMARY_LOG)
-            metrics = S.read(spark, store, METRIC_HISTORY)
+            metrics = S.read(spark, store, METRIC_HISTORY, S.days_of(ANOMALY_LOG, fresh))
             unbounded = NarrationSettings(**{**settings.__dict__, "look_back": None, "limit": None})
             rows = N.narrate_anomalies(fresh, summaries, metrics, backend, as_of, T.instant(as_of), unbounded)
             rows = rows.checkpoint(eager=True)
@@ -54,15 +56,18 @@ def narrate_batch(store: str, backend, settings: NarrationSettings = NarrationSe
 def start_narration(spark: SparkSession, store: str, checkpoint: str, backend,
                     settings: NarrationSettings = NarrationSettings(), available_now: bool = False,
                     trigger_interval: str = "60 seconds", query_name: str = "narrate_anomalies") -> StreamingQuery:
-    """Start the narration query over the store's anomaly table.
+    """Start the narration query over the anomalies appended to the store, those
+    from before its first start included.
 
-    Retention rewrites that table, which makes old anomalies look new to the
-    stream; those narrated before are left out by their ids."""
+    It reads their feed and not the anomaly table, whose files are replaced
+    whenever anomalies are resolved or expire."""
     S.create_missing(spark, store, (METRIC_HISTORY, ANOMALY_LOG, SUMMARY_LOG))
     if not S.exists(spark, table_path(store, NARRATED)):
+        checkpoint_dir(spark)
+        S.fill_feed(spark, store)
         spark.createDataFrame([], "anomaly_id long").write.parquet(table_path(store, NARRATED))
     schema = StructType(list(ANOMALY.fields) + [StructField(S.PARTITION_COLUMN, DateType())])
-    source = spark.readStream.schema(schema).parquet(table_path(store, ANOMALY_LOG))
+    source = spark.readStream.schema(schema).parquet(table_path(store, NEW_ANOMALIES))
     writer = (source.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
               .foreachBatch(narrate_batch(store, backend, settings)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from pulsemark.llm import lexical_search
@@ -81,3 +82,12 @@ def test_no_rows(spark):
     docs, items = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert lexical_search.search(docs, items).count() == 0
     assert lexical_search.search(items.withColumnRenamed("item_id", "doc_id"), items.limit(0)).count() == 0
+
+
+def test_files_give_one_block_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lexical_search, "run_folder", lambda *_: str(tmp_path))
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('w', id % 7) AS text").coalesce(1)
+    lexical_search.search(docs, spark.createDataFrame([(1, "w1")], "item_id long, text string"))
+    for name in ("index", "bounds-0"):
+        groups = [pq.ParquetFile(f).metadata for f in (tmp_path / name).glob("*.parquet")]
+        assert sum(m.num_rows for m in groups) == sum(m.num_row_groups for m in groups) > 2

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from pulsemark.config import StreamSettings
 from pulsemark.operators import detect, metrics, parse
 from pulsemark.plans import maintenance
 from pulsemark.schemas import RAW_MESSAGE
@@ -71,6 +72,18 @@ def test_watermark_restart_and_replay(spark):
     assert len(set(ids.values())) == 3
 
 
+def test_a_stream_keeps_its_state_in_as_many_partitions_as_set(spark):
+    base = tempfile.mkdtemp(prefix="pulsemark-stream-")
+    os.makedirs(f"{base}/landing")
+    land(spark, f"{base}/landing", "f1", [(0, 10), (5, 30)], 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = start_ingest(spark, f"{base}/landing", f"{base}/store", f"{base}/ckpt", StreamSettings(state_partitions=2), available_now=True)
+    query.awaitTermination()
+    assert {s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]} == {2}
+    assert stored(spark, f"{base}/store") == {T0: 1, T0 + timedelta(minutes=5): 1}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "2"
+
+
 def test_a_micro_batch_writes_its_own_windows_until_they_are_compacted(spark):
     base = run_folder(spark, "test-versions")
     landing, store = f"{base}/landing", f"{base}/store"

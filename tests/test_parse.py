@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pulsemark.operators.parse import parse_events, reject_events
+from pulsemark.operators.parse import METRIC_EVENT_COLUMNS, decode, parse_events, reject_events
 from pulsemark.operators.publish import to_messages
 
 SCHEMA = "kafka_partition int, kafka_offset bigint, topic string, broker_time timestamp, value string"
@@ -108,3 +108,15 @@ def test_only_one_whole_json_object_is_a_message(spark):
 def test_a_repeated_key_in_a_nested_value_only_loses_that_value(spark):
     row = by_offset(parse_events(raw(spark, [msg(latency='{"a": 1, "a": 2}'), msg() + " \n"])))
     assert row[0]["latency_ms"] is None and row[1]["latency_ms"] == 12
+
+
+def test_only_the_wanted_fields_are_read_and_they_are_the_same(spark):
+    # Made-up messages; in the last two a field is repeated, and its last value counts.
+    values = [msg(), msg(latency='"7"'), msg(status="2147483648"), msg(service="5"), "not json",
+              msg(extra=', "latency_ms": "7"'), msg(extra=', "latency_ms": 8')]
+    whole = decode(raw(spark, values))
+    for columns, read in ((METRIC_EVENT_COLUMNS, {"latency_ms", "status_code", "is_error"}), ([], set())):
+        part = decode(raw(spark, values), columns=columns)
+        assert set(whole.columns) - set(part.columns) == {"endpoint", "latency_ms", "status_code", "is_error"} - read
+        assert by_offset(part) == by_offset(whole.select(*part.columns))
+    assert [r["latency_ms"] for r in whole.orderBy("kafka_offset").collect()] == [12, None, 12, 12, None, None, 8]

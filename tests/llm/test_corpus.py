@@ -8,6 +8,7 @@ import math
 import pickle
 import re
 import struct
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -98,6 +99,22 @@ def test_rows_without_an_id_and_odd_columns_pass_the_pipeline(spark):
     assert mixed.filter("doc_id is null").count() > 0
 
 
+def test_the_encoder_keeps_a_word_once_and_knows_it_with_any_tail():
+    definition = token_files.read_tokenizer()
+    coder, plain = token_files.WordEncoder(definition), Tokenizer.from_str(definition)
+    for text in ("storm, storm gale. gale., flood", "flood, storm. gale ., Storm,", "ember., ember, ember"):
+        assert coder.encode([text.encode()])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+    letters = "abcdefghij"
+    words = " ".join("q" + "".join(letters[int(d)] for d in str(n)) for n in range(100_000, 150_000)).encode()
+    tracemalloc.start()
+    try:
+        coder.encode([words])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held / 50_000 < 200
+
+
 def test_token_files_round_trip(spark, docs, empty):
     definition = token_files.read_tokenizer()
     plain = Tokenizer.from_str(definition)
